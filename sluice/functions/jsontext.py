@@ -64,3 +64,15 @@ def variant_kind(value: Column) -> Column:
 def variant_text(value: Column) -> Column:
     """A scalar VARIANT as text: strings unquoted, numbers and booleans as written."""
     return F.try_variant_get(value, "$", "string")
+
+
+def parse_exact_object(text: Column) -> Column:
+    """VARIANT of ``text`` when it is exactly one JSON object (white space around allowed).
+
+    Wrapping the text in ``[...]`` makes trailing text a syntax error and a
+    second value a second element, so only a lone object survives.
+    """
+    wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
+    items = F.try_variant_get(wrapped, "$", VARIANT_ARRAY)
+    only = F.when(F.size(items) == 1, F.try_element_at(items, F.lit(1)))
+    return F.when(F.try_variant_get(only, "$", VARIANT_OBJECT).isNotNull(), only)

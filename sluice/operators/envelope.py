@@ -89,10 +89,10 @@ def parse_failsafe(envelopes: DataFrame) -> DataFrame:
 
 def parse_strict(envelopes: DataFrame) -> DataFrame:
     """Parse payloads and fail the whole job on the first one that is not a JSON object."""
-    parsed = parse_object(F.col("payload"))
-    return envelopes.withColumn(
-        "record",
-        F.when(parsed.isNull(), F.raise_error(parse_error_text(F.col("payload")))).otherwise(parsed),
+    parsed = fence(envelopes.withColumn("record", parse_object(F.col("payload"))), ["record"])
+    # The failure sits in a filter so that no projection can prune it away.
+    return parsed.where(
+        F.when(F.col("record").isNull(), F.raise_error(parse_error_text(F.col("payload")))).otherwise(F.lit(True))
     )
 
 

@@ -74,8 +74,7 @@ class Warehouse:
         return f"{self.root}/{self.database(ref)}/{ref.table}"
 
     def exists(self, spec: str | TableRef) -> bool:
-        ref = self.ref(spec)
-        return self.spark.catalog.tableExists(ref.table, self.database(ref))
+        return self.spark.catalog.tableExists(self.table_name(spec))
 
     def create(
         self,
@@ -99,6 +98,14 @@ class Warehouse:
             f"LOCATION {_sql_string(self.location(ref))}{props}"
         )
 
+    def attach(self, spec: str | TableRef, path: str, fmt: str = "parquet") -> None:
+        """Register existing files as the table ``spec`` (an external table; nothing is copied)."""
+        ref = self.ref(spec)
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {_ident(self.database(ref))}")
+        self.spark.sql(
+            f"CREATE TABLE IF NOT EXISTS {self.table_name(ref)} USING {fmt} LOCATION {_sql_string(path)}"
+        )
+
     def read(self, spec: str | TableRef) -> DataFrame:
         return self.spark.read.table(self.table_name(spec))
 
