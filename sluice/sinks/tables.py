@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from sluice.sources.tables import Warehouse, align_to, parse_table_spec
+from sluice.sources.tables import Warehouse, aligned_columns, parse_table_spec
 
 WRITE_APPEND, WRITE_TRUNCATE, WRITE_EMPTY = "WRITE_APPEND", "WRITE_TRUNCATE", "WRITE_EMPTY"
 CREATE_IF_NEEDED, CREATE_NEVER = "CREATE_IF_NEEDED", "CREATE_NEVER"
@@ -244,7 +244,7 @@ def write_routed(
     routes, never the rows, reach the driver.
     """
     routed = route_rows(rows, default_table, dataset_template, table_template)
-    data = align_to(routed, schema).withColumns({"dataset": routed["dataset"], "table_name": routed["table_name"]})
+    data = routed.select(*aligned_columns(routed, schema), "dataset", "table_name")
     data.write.mode("append").partitionBy("dataset", "table_name").parquet(routed_root)
     counts = (
         warehouse.spark.read.parquet(routed_root).groupBy("dataset", "table_name").agg(F.count(F.lit(1)).alias("rows"))

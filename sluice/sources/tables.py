@@ -107,7 +107,11 @@ class Warehouse:
         )
 
     def read(self, spec: str | TableRef) -> DataFrame:
-        return self.spark.read.table(self.table_name(spec))
+        """The table's current rows; the file listing is refreshed first, since
+        streaming micro-batches write through sessions of their own."""
+        name = self.table_name(spec)
+        self.spark.catalog.refreshTable(name)
+        return self.spark.read.table(name)
 
     def columns(self, spec: str | TableRef) -> list[str]:
         return self.read(spec).columns
@@ -128,7 +132,7 @@ class Warehouse:
         self.insert(spec, rows, overwrite=True)
 
 
-def align_to(rows: DataFrame, schema: T.StructType) -> DataFrame:
+def aligned_columns(rows: DataFrame, schema: T.StructType) -> list:
     """Columns of ``schema`` in order, taken from ``rows`` by name (case-insensitive)."""
     from pyspark.sql import functions as F
 
@@ -138,7 +142,12 @@ def align_to(rows: DataFrame, schema: T.StructType) -> DataFrame:
         src = by_lower.get(field.name.lower())
         col = F.col(f"`{src}`") if src is not None else F.lit(None)
         cols.append(col.cast(field.dataType).alias(field.name))
-    return rows.select(*cols)
+    return cols
+
+
+def align_to(rows: DataFrame, schema: T.StructType) -> DataFrame:
+    """``rows`` with the columns of ``schema``, in order, matched by name."""
+    return rows.select(*aligned_columns(rows, schema))
 
 
 def _sql_string(text: str) -> str:
