@@ -80,10 +80,16 @@ def account_envelopes(inputs: Inputs) -> DataFrame:
 def messages_to_rows(spark: SparkSession, folder: str) -> DataFrame:
     """Account-update messages as typed accounts rows, or failed envelopes."""
     inputs = Inputs(spark, folder)
-    return env.to_typed_rows(
-        account_envelopes(inputs),
-        inputs.check(ACCOUNTS_TABLE),
-        keep=("message_id", "event_time", "original_payload", "error_message"),
+    check = inputs.check(ACCOUNTS_TABLE)
+    topic = inputs.topic_named(ACCOUNTS_TOPIC_SUFFIX)
+    parsed = env.messages_to_records(inputs.topic_messages(topic))
+    checked = env.fail_refused(check.check(parsed, "record", typed="_row"))
+    return checked.select(
+        "message_id",
+        "event_time",
+        "original_payload",
+        "error_message",
+        *[F.col("_row")[n].alias(n) for n in check.schema.names],
     )
 
 
