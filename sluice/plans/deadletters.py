@@ -18,6 +18,13 @@ from sluice.sources.tables import Warehouse
 
 ACCOUNTS_TABLE = "lumen-data-dev:ingest.accounts"
 
+# Distinct dead-letter rows with their copy counts, as plain SQL.
+DEADLETTER_COPIES_SQL = """
+SELECT timestamp, payloadString, payloadBytes, attributes, errorMessage, stacktrace, count(*) AS copies
+FROM error_records
+GROUP BY timestamp, payloadString, payloadBytes, attributes, errorMessage, stacktrace
+"""
+
 
 def _records(inputs: Inputs) -> DataFrame:
     return inputs.table("error_records")
