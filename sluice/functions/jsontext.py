@@ -38,29 +38,6 @@ def parse_error_text(text: Column) -> Column:
     return F.concat(F.lit(PARSE_ERROR_PREFIX), F.coalesce(text, F.lit("null")))
 
 
-def variant_kind(value: Column) -> Column:
-    """JSON kind of a VARIANT value.
-
-    One of ``null``, ``integer`` (an integer literal within 64 bits), ``decimal``
-    (a number with a fraction, or an integer beyond 64 bits), ``double`` (a
-    number written with an exponent), ``string``, ``boolean``, ``object`` or
-    ``array``.  A missing value (SQL null) also reads ``null``.
-    """
-    schema = F.schema_of_variant(value)
-    return (
-        F.when(value.isNull(), F.lit("null"))
-        .when(schema == "VOID", F.lit("null"))
-        .when(schema == "BIGINT", F.lit("integer"))
-        .when(schema.startswith("DECIMAL"), F.lit("decimal"))
-        .when(schema == "DOUBLE", F.lit("double"))
-        .when(schema == "STRING", F.lit("string"))
-        .when(schema == "BOOLEAN", F.lit("boolean"))
-        .when(schema.startswith("OBJECT"), F.lit("object"))
-        .when(schema.startswith("ARRAY"), F.lit("array"))
-        .otherwise(F.lit("other"))
-    )
-
-
 def variant_text(value: Column) -> Column:
     """A scalar VARIANT as text: strings unquoted, numbers and booleans as written."""
     return F.try_variant_get(value, "$", "string")
