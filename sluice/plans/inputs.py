@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from sluice.operators.declared_schema import DeclaredSchema, load_declared_schema
 from sluice.operators.schema_check import RecordCheck
 from sluice.session import configure_session
+from sluice.sources.spread import spread_small_input
 
 ACCOUNTS_TOPIC_SUFFIX = "/topics/account-updates"
 READINGS_TOPIC_SUFFIX = "/topics/sensor-readings"
@@ -33,7 +34,7 @@ class Inputs:
         self.folder = folder.rstrip("/")
 
     def table(self, name: str) -> DataFrame:
-        return self.spark.read.parquet(f"{self.folder}/{name}.parquet")
+        return spread_small_input(self.spark.read.parquet(f"{self.folder}/{name}.parquet"))
 
     @property
     def messages(self) -> DataFrame:

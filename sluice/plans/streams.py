@@ -64,8 +64,8 @@ ROUTED_JOB = "accounts-routed"
 READINGS_START = "2026-03-05 00:00:00"
 FEED_START = "2026-03-02 00:00:00"
 # Files each topic's messages are spread over when published, and read per batch.
-FEED_FILES = 4
-FILES_PER_TRIGGER = 2
+FEED_FILES = 16
+FILES_PER_TRIGGER = 8
 
 
 @dataclass

@@ -1,0 +1,21 @@
+"""Spread inputs that arrive in fewer splits than the cluster has cores.
+
+Parsing and checking cost CPU per message, so every core should get a share.
+A large input already comes in many splits and is left alone; a small file,
+or one written as a single Parquet row group, is read by a single task, and is
+then spread round-robin over ``spark.default.parallelism`` partitions.  The
+shuffle moves the compressed input once, which is cheap next to the parse it
+parallelizes.  Filters and column pruning still reach the scan below it.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+
+def spread_small_input(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """``df`` itself, or spread over ``min_partitions`` (default: the cluster's cores)."""
+    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= target:
+        return df
+    return df.repartition(target)

@@ -9,7 +9,7 @@ is persisted), then:
    structured error), and both are appended to the one dead-letter table.
 
 Progress lives in the query's checkpoint.  Each output also keeps a commit log
-(a small Parquet table of batch ids under the checkpoint): a batch replayed
+(one marker file per batch and output under the checkpoint): a batch replayed
 after a restart skips the outputs it already committed, so a crash between the
 main and the dead-letter write neither loses nor doubles rows.  The remaining
 window is a crash after an output's write commits but before its log entry;
@@ -81,23 +81,27 @@ def deadletter_rows(checked: DataFrame) -> DataFrame:
 
 
 class CommitLog:
-    """Batch ids an output has committed, kept as a Parquet table under the checkpoint."""
+    """Outputs each batch has committed: one empty marker file per (batch, output).
+
+    Markers live under the query's checkpoint and go through the Hadoop file
+    system of the session, so they work on the same shared storage as the
+    checkpoint itself and cost no Spark job.
+    """
 
     def __init__(self, spark: SparkSession, path: str):
-        self.spark = spark
-        self.path = path
+        jvm = spark.sparkContext._jvm
+        self._path_class = jvm.org.apache.hadoop.fs.Path
+        self._root = self._path_class(path)
+        self._fs = self._root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+    def _marker(self, batch_id: int, output: str):
+        return self._path_class(self._root, f"{batch_id}.{output}")
 
     def committed(self, batch_id: int, output: str) -> bool:
-        try:
-            log = self.spark.read.parquet(self.path)
-        except Exception:
-            return False
-        return not log.where((F.col("batch_id") == batch_id) & (F.col("output") == output)).isEmpty()
+        return bool(self._fs.exists(self._marker(batch_id, output)))
 
     def commit(self, batch_id: int, output: str) -> None:
-        self.spark.createDataFrame([(batch_id, output)], "batch_id bigint, output string").write.mode(
-            "append"
-        ).parquet(self.path)
+        self._fs.create(self._marker(batch_id, output), True).close()
 
 
 def write_main(warehouse: Warehouse, target: IngestTarget, rows: DataFrame) -> None:
