@@ -78,13 +78,13 @@ def parse_failsafe(envelopes: DataFrame) -> DataFrame:
     parsed = envelopes.withColumn(
         "record", F.when(~already_failed, parse_object(F.col("payload")))
     )
-    failed = fail_where(
+    # Only the parse is fenced; the error text is cheap to recompute in a filter.
+    return fail_where(
         fence(parsed, ["record"]),
         ~already_failed & F.col("record").isNull(),
         parse_error_text(F.col("payload")),
         PARSE_TRACE,
     )
-    return fence(failed, ["error_message", "stacktrace"])
 
 
 def parse_strict(envelopes: DataFrame) -> DataFrame:

@@ -77,7 +77,8 @@ def json_kind(value: Column) -> Column:
     BIGINT is an integer literal within 64 bits; DECIMAL a number with a fraction
     or a larger integer; DOUBLE a number written with an exponent.
     """
-    return F.coalesce(F.regexp_extract(F.schema_of_variant(value), r"^[A-Z]+", 0), F.lit(NULL))
+    leading = F.substring_index(F.substring_index(F.schema_of_variant(value), "<", 1), "(", 1)
+    return F.coalesce(leading, F.lit(NULL))
 
 
 def _first(arr: Column) -> Column:
