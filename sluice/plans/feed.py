@@ -18,6 +18,16 @@ from sluice.plans.inputs import ACCOUNTS_TOPIC_SUFFIX, Inputs
 
 ACCOUNTS_TABLE = "lumen-data-dev:ingest.accounts"
 
+# The feed without redelivered copies (copies are identical rows), as plain SQL.
+DISTINCT_MESSAGES_SQL = """
+SELECT DISTINCT topic, message_id, publish_time, ordering_key, attributes, payload FROM inbound_messages
+"""
+
+# Attribute maps as key-sorted entry lists, never null, as plain SQL.
+ATTRIBUTE_ENTRIES_SQL = """
+SELECT message_id, list_sort(coalesce(map_entries(attributes), [])) AS entries FROM inbound_messages
+"""
+
 
 def wrap_messages(spark: SparkSession, folder: str) -> DataFrame:
     """Every delivered message in an envelope: untouched original plus payload text."""

@@ -24,6 +24,34 @@ JOB_ERRORS = (
 )
 
 
+# The same validation as plain SQL over the configuration table.
+VALIDATE_JOBS_SQL = """
+SELECT job_name, source_kind, source, output_table, deadletter_table,
+  CASE
+    WHEN coalesce(source, '') = '' THEN 'missing_source'
+    WHEN coalesce(output_table, '') = '' THEN 'missing_output'
+    WHEN write_disposition IS NULL OR write_disposition NOT IN ('WRITE_APPEND', 'WRITE_TRUNCATE', 'WRITE_EMPTY')
+      THEN 'unknown_write_disposition'
+    WHEN create_disposition IS NULL OR create_disposition NOT IN ('CREATE_IF_NEEDED', 'CREATE_NEVER')
+      THEN 'unknown_create_disposition'
+    WHEN partition_type IS NULL OR partition_type NOT IN ('None', 'Time') THEN 'unknown_partition_type'
+    WHEN deadletter_table = '' THEN 'empty_deadletter_table'
+  END AS error
+FROM (
+  SELECT job_name, write_disposition, create_disposition, partition_type,
+    CASE WHEN coalesce(query, '') <> '' THEN 'query'
+         WHEN coalesce(input_table_spec, '') <> '' THEN 'table'
+         WHEN use_subscription THEN 'subscription' ELSE 'topic' END AS source_kind,
+    CASE WHEN coalesce(query, '') <> '' THEN query
+         WHEN coalesce(input_table_spec, '') <> '' THEN input_table_spec
+         WHEN use_subscription THEN input_subscription ELSE input_topic END AS source,
+    output_table_spec AS output_table,
+    coalesce(output_deadletter_table, output_table_spec || '_error_records') AS deadletter_table
+  FROM ingest_jobs
+) jobs
+"""
+
+
 def _is_set(col: Column) -> Column:
     return col.isNotNull() & (col != F.lit(""))
 

@@ -22,3 +22,31 @@ def test_copies_match_sql(spark, small_tables):
     ours = sorted(r.copies for r in deadletters.dedupe_deadletter_records(spark, small_tables).collect())
     theirs = sorted(r[-1] for r in duck(small_tables, deadletters.DEADLETTER_COPIES_SQL, ["error_records"]))
     assert ours == theirs
+
+
+def test_job_validation_matches_sql(spark, small_tables):
+    from sluice.plans import jobs
+
+    ours = sorted(tuple(r) for r in jobs.validate_job_options(spark, small_tables).collect())
+    theirs = sorted(duck(small_tables, jobs.VALIDATE_JOBS_SQL, ["ingest_jobs"]))
+    assert ours == theirs
+
+
+def test_dedupe_and_entries_match_sql(spark, small_tables):
+    from sluice.plans import feed
+
+    ours = sorted((r.topic, r.message_id) for r in feed.dedupe_redelivered_messages(spark, small_tables).collect())
+    theirs = sorted((r[0], r[1]) for r in duck(small_tables, feed.DISTINCT_MESSAGES_SQL, ["inbound_messages"]))
+    assert ours == theirs
+    ours = sorted((r.message_id, [(e.key, e.value) for e in r.entries]) for r in feed.attributes_to_entries(spark, small_tables).collect())
+    theirs = sorted(
+        (r[0], [(e["key"], e["value"]) for e in r[1]])
+        for r in duck(small_tables, feed.ATTRIBUTE_ENTRIES_SQL, ["inbound_messages"])
+    )
+    assert ours == theirs
+
+
+def test_table_scan_matches_sql(spark, small_tables):
+    ours = sorted(r.id for r in export.read_table(spark, small_tables).collect())
+    theirs = sorted(r[0] for r in duck(small_tables, export.ACCOUNTS_SCAN_SQL, ["account_rows"]))
+    assert ours == theirs
