@@ -3,8 +3,9 @@
 Encoding writes exactly the three keys, a null stack trace as JSON ``null``,
 and ``data`` as a string.  Decoding accepts a line that is exactly one JSON
 object whose ``message`` is a string and whose ``data`` is present and not
-null; ``stacktrace`` may be absent or null.  ``data`` comes back as the string
-itself, or as the JSON text of any other value.  Lines that are not valid
+null; ``stacktrace`` may be absent or null.  ``data`` (and a stack trace that
+is not a string) comes back as the string itself, or as the JSON text of any
+other value.  Lines that are not valid
 entries are flagged instead of failing the job.
 """
 
@@ -37,6 +38,15 @@ def _field(obj: Column, name: str) -> Column:
     return F.try_variant_get(obj, f"$['{name}']", "variant")
 
 
+def _text_or_json(value: Column, kind: Column) -> Column:
+    """A JSON string's own text; any other value as its JSON text; null stays null."""
+    return (
+        F.when(kind == F.lit(NULL), F.lit(None).cast("string"))
+        .when(kind == F.lit(STRING), variant_text(value))
+        .otherwise(F.to_json(value))
+    )
+
+
 def decode_entries(lines: DataFrame, line_column: str = "line", keep: list[str] | tuple[str, ...] = ()) -> DataFrame:
     """Decode JSON lines into ``valid, message, stacktrace, data`` (nulls when not valid)."""
     parsed = fence(lines.withColumn("__entry", parse_exact_object(F.col(line_column))), ["__entry"])
@@ -55,20 +65,13 @@ def decode_entries(lines: DataFrame, line_column: str = "line", keep: list[str]
             "__dk": json_kind(F.col("__data")),
         }
     )
-    valid = (
-        F.col("__entry").isNotNull()
-        & (F.col("__mk") == F.lit(STRING))
-        & (F.col("__dk") != F.lit(NULL))
-        & F.col("__sk").isin(NULL, STRING)
-    )
-    data_text = F.when(F.col("__dk") == F.lit(STRING), variant_text(F.col("__data"))).otherwise(
-        F.to_json(F.col("__data"))
-    )
+    valid = F.col("__entry").isNotNull() & (F.col("__mk") == F.lit(STRING)) & (F.col("__dk") != F.lit(NULL))
+    data_text = _text_or_json(F.col("__data"), F.col("__dk"))
     out = kinds.select(
         *keep,
         valid.alias("valid"),
         F.when(valid, variant_text(F.col("__message"))).alias("message"),
-        F.when(valid, variant_text(F.col("__stacktrace"))).alias("stacktrace"),
+        F.when(valid, _text_or_json(F.col("__stacktrace"), F.col("__sk"))).alias("stacktrace"),
         F.when(valid, data_text).alias("data"),
     )
     return fence(out, ["valid"])
