@@ -250,17 +250,34 @@ class _StagedLevel:
     nested: dict[int, "_StagedLevel"] = dc_field(default_factory=dict)
 
 
+_SHARED: dict[DeclaredSchema, "RecordCheck"] = {}
+
+
 class RecordCheck:
     """Schema check and typed conversion of parsed records for one table."""
 
+    @classmethod
+    def for_schema(cls, schema: DeclaredSchema) -> "RecordCheck":
+        """The shared check of a declared schema (its built steps are reused)."""
+        if schema not in _SHARED:
+            _SHARED[schema] = cls(schema)
+        return _SHARED[schema]
+
     def __init__(self, schema: DeclaredSchema):
         self.schema = schema
+        self._memo: dict[tuple, tuple[list[dict[str, Column]], list[str]]] = {}
 
     # -- staging -----------------------------------------------------------
 
-    def _stage(self, df: DataFrame, record: Column, tag: str) -> tuple[DataFrame, _StagedLevel, list[str]]:
+    def _plan_steps(self, record: Column, tag: str) -> tuple[list[dict[str, Column]], _StagedLevel, list[str]]:
+        """The projections that stage one record: a list of ``withColumns`` steps.
+
+        Steps depend only on the schema and column names, so they are built once
+        per record column and tag and reused for every DataFrame checked.
+        """
         counter = itertools.count()
         created: list[str] = []
+        steps: list[dict[str, Column]] = []
 
         def name(kind: str) -> str:
             n = f"__{tag}_{kind}{next(counter)}"
@@ -276,7 +293,7 @@ class RecordCheck:
             step_entries = {}
             for lvl in frontier:
                 step_entries[name("entries")] = (lvl, entries_of[id(lvl)])
-            df = df.withColumns({n: e for n, (lvl, e) in step_entries.items()})
+            steps.append({n: e for n, (lvl, e) in step_entries.items()})
             step = {}
             bn_names = {}
             for n, (lvl, _) in step_entries.items():
@@ -287,14 +304,14 @@ class RecordCheck:
                 bn = name("byname")
                 bn_names[id(lvl)] = bn
                 step[bn] = F.when(~dup, F.map_from_arrays(lowered, F.map_values(F.col(n))))
-            df = df.withColumns(step)
+            steps.append(step)
             step = {}
             for lvl in frontier:
                 for f in lvl.fields:
                     v = name("v")
                     lvl.values.append(v)
                     step[v] = F.try_element_at(F.col(bn_names[id(lvl)]), F.lit(f.name.lower()))
-            df = df.withColumns(step)
+            steps.append(step)
             step = {}
             nxt = []
             for lvl in frontier:
@@ -310,9 +327,9 @@ class RecordCheck:
                         entries_of[id(child)] = object_entries(v)
                         lvl.nested[i] = child
                         nxt.append(child)
-            df = df.withColumns(step)
+            steps.append(step)
             frontier = nxt
-        return df, top, created
+        return steps, top, created
 
     def _locations(self, lvl: _StagedLevel) -> dict[str, list[Column]]:
         keys = F.col(lvl.keys)
@@ -364,6 +381,30 @@ class RecordCheck:
 
     # -- public ------------------------------------------------------------
 
+    def _steps(self, record: str, typed: str | None, tag: str) -> list[dict[str, Column]]:
+        key = (record, typed, tag)
+        if key not in self._memo:
+            steps, top, created = self._plan_steps(F.col(record), tag)
+            locations = self._locations(top)
+            has_record = F.col(record).isNotNull()
+            firsts = {}
+            for reason, cols in locations.items():
+                firsts[f"__{tag}_first_{reason}"] = F.coalesce(*cols, _null_str()) if cols else _null_str()
+            steps.append(firsts)
+            reason_col = location_col = None
+            for reason in REASONS:
+                loc = F.col(f"__{tag}_first_{reason}")
+                cond = loc.isNotNull()
+                reason_col = F.when(cond, F.lit(reason)) if reason_col is None else reason_col.when(cond, F.lit(reason))
+                location_col = F.when(cond, loc) if location_col is None else location_col.when(cond, loc)
+            final = {"reason": F.when(has_record, reason_col), "location": F.when(has_record, location_col)}
+            steps.append(final)
+            if typed is not None:
+                fits = has_record & F.col("reason").isNull()
+                steps.append({typed: F.when(fits, F.struct(*self._typed(top)))})
+            self._memo[key] = (steps, created + list(firsts))
+        return self._memo[key]
+
     def check(self, df: DataFrame, record: str = "record", typed: str | None = None, tag: str = "chk") -> DataFrame:
         """Add ``reason`` and ``location`` for the VARIANT object in column ``record``.
 
@@ -371,24 +412,9 @@ class RecordCheck:
         table row for records that fit (null otherwise).  Null records get null
         reason, location and row.
         """
-        staged, top, created = self._stage(df, F.col(record), tag)
-        locations = self._locations(top)
-        has_record = F.col(record).isNotNull()
-        firsts = {}
-        for reason, cols in locations.items():
-            firsts[f"__{tag}_first_{reason}"] = F.coalesce(*cols, _null_str()) if cols else _null_str()
-        staged = staged.withColumns(firsts)
-        reason_col = location_col = None
-        for reason in REASONS:
-            loc = F.col(f"__{tag}_first_{reason}")
-            cond = loc.isNotNull()
-            reason_col = F.when(cond, F.lit(reason)) if reason_col is None else reason_col.when(cond, F.lit(reason))
-            location_col = F.when(cond, loc) if location_col is None else location_col.when(cond, loc)
-        out = staged.withColumns(
-            {"reason": F.when(has_record, reason_col), "location": F.when(has_record, location_col)}
-        )
-        if typed is not None:
-            fits = has_record & F.col("reason").isNull()
-            out = out.withColumn(typed, F.when(fits, F.struct(*self._typed(top))))
-        out = out.drop(*created, *firsts.keys())
+        steps, temporary = self._steps(record, typed, tag)
+        out = df
+        for step in steps:
+            out = out.withColumns(step)
+        out = out.drop(*temporary)
         return fence(out, ["reason", "location"] + ([typed] if typed else []))

@@ -67,7 +67,7 @@ class Inputs:
         return _schema_cache(self, table_spec)
 
     def check(self, table_spec: str) -> RecordCheck:
-        return RecordCheck(self.schema(table_spec))
+        return RecordCheck.for_schema(self.schema(table_spec))
 
     def topic_tables(self) -> dict[str, str]:
         """Output table of each input topic, from the job configurations."""

@@ -144,7 +144,7 @@ def batch_writer(
     ``after_output(batch_id, output)`` runs after each committed output; drills
     use it to stop a job between its two writes.
     """
-    check = RecordCheck(target.schema)
+    check = RecordCheck.for_schema(target.schema)
     deadletter_table = resolve_deadletter_table(target.deadletter_table, target.output_table)
 
     def write(batch: DataFrame, batch_id: int) -> None:
