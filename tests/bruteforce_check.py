@@ -134,3 +134,41 @@ def first_refusal(obj: dict, fields: list):
         if locs[reason]:
             return reason, locs[reason][0]
     return None, None
+
+
+def typed_account(obj: dict) -> dict:
+    """Expected loaded values of a fitting accounts record, as comparable text."""
+    from decimal import Decimal
+
+    by = {k.lower(): v for k, v in obj.items()}
+
+    def text(v):
+        if v is None or isinstance(v, str):
+            return v
+        return json.dumps(v)
+
+    def when(v, zone):
+        if v is None:
+            return None
+        stamp = dt.datetime.fromisoformat(v.replace("Z", "+00:00"))
+        if zone:
+            stamp = stamp.astimezone(dt.timezone.utc) if stamp.tzinfo else stamp
+        return stamp.strftime("%Y-%m-%d %H:%M:%S.%f")
+
+    bal = by.get("balance")
+    profile = by.get("profile")
+    return {
+        "id": int(by["id"]),
+        "name": text(by.get("name")),
+        "active": None if by.get("active") is None else str(by["active"]).lower() == "true",
+        "avatar": by.get("avatar"),
+        "opened": by.get("opened"),
+        "local_seen": when(by.get("local_seen"), False),
+        "score": None if by.get("score") is None else float(by["score"]),
+        "balance": None if bal is None else str(Decimal(str(bal)).quantize(Decimal("0.000000001"))),
+        "tags": by.get("tags") or [],
+        "cutoff": by.get("cutoff"),
+        "updated_at": when(by.get("updated_at"), True),
+        "region_code": text(by.get("region_code")),
+        "tier": None if not profile else (None if profile.get("tier") is None else int(profile["tier"])),
+    }
