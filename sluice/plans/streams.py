@@ -52,7 +52,7 @@ from sluice.streaming.ingest import (
     main_rows,
     start_ingest,
 )
-from sluice.streaming.totals import start_outcome_totals
+from sluice.streaming.totals import latest_totals, start_outcome_totals
 
 ACCOUNTS_TABLE = "lumen-data-dev:ingest.accounts"
 ACCOUNTS_ERRORS = "lumen-data-dev:ingest.accounts_error_records"
@@ -296,7 +296,7 @@ def stream_outcome_totals(spark: SparkSession, folder: str) -> DataFrame:
     stream = subscription_stream(spark, feed_folder, None, FILES_PER_TRIGGER)
     out = run.path("totals")
     _run_to_end(start_outcome_totals(stream, run.inputs.topic_checks(), out, run.path("checkpoints/totals")))
-    return spark.read.parquet(out)
+    return latest_totals(spark, out)
 
 
 # -- batch sinks -------------------------------------------------------------------

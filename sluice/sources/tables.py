@@ -125,12 +125,6 @@ class Warehouse:
         ordered = align_to(rows, table.schema)
         ordered.write.insertInto(self.table_name(spec), overwrite=overwrite)
 
-    def stage(self, spec: str | TableRef, rows: DataFrame, partition_by: tuple[str, ...] = ()) -> None:
-        """Make ``spec`` a table holding exactly ``rows`` (its current contents)."""
-        if not self.exists(spec):
-            self.create(spec, rows.schema, partition_by)
-        self.insert(spec, rows, overwrite=True)
-
 
 def aligned_columns(rows: DataFrame, schema: T.StructType) -> list:
     """Columns of ``schema`` in order, taken from ``rows`` by name (case-insensitive)."""

@@ -4,8 +4,8 @@ A streaming aggregation keyed by topic and outcome: Spark keeps the counts in
 its state store inside the checkpoint, so totals survive restarts and a
 replayed micro-batch is counted once.  Partial counts are combined per
 partition before the shuffle, so a topic holding most messages adds one row
-per partition, not one per message.  Each trigger rewrites the (small) totals
-table.
+per partition, not one per message.  Each trigger writes the (small) totals
+table for that batch.
 """
 
 from __future__ import annotations
@@ -37,10 +37,23 @@ def start_outcome_totals(
     checkpoint: str,
     available_now: bool = True,
 ) -> StreamingQuery:
-    """Keep the totals table at ``output`` current; returns without waiting."""
+    """Keep running totals under ``output``; returns without waiting.
+
+    Each micro-batch writes the complete totals once, into ``batch_id=<n>``
+    under ``output``; a replayed batch finds its folder and writes nothing.
+    Nothing is ever overwritten or removed.  ``latest_totals`` reads the
+    newest batch.
+    """
+    spark = messages.sparkSession
+    jvm = spark.sparkContext._jvm
+    root = jvm.org.apache.hadoop.fs.Path(output)
+    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
     def write(totals: DataFrame, batch_id: int) -> None:
-        totals.write.mode("overwrite").parquet(output)
+        folder = f"{output.rstrip('/')}/batch_id={batch_id}"
+        if fs.exists(jvm.org.apache.hadoop.fs.Path(folder)):
+            return
+        totals.write.mode("errorifexists").parquet(folder)
 
     writer = (
         outcome_counts(messages, checks)
@@ -51,3 +64,10 @@ def start_outcome_totals(
     if available_now:
         writer = writer.trigger(availableNow=True)
     return writer.start()
+
+
+def latest_totals(spark, output: str) -> DataFrame:
+    """The totals written by the newest micro-batch under ``output``."""
+    written = spark.read.parquet(output)
+    newest = written.agg(F.max("batch_id").alias("batch_id"))
+    return written.join(newest, "batch_id").drop("batch_id")
