@@ -121,7 +121,7 @@ def check_records(
     for i, (topic, check) in enumerate(checks.items()):
         masked = f"__record_{i}"
         out = out.withColumn(masked, F.when(F.col(topic_column) == F.lit(topic), F.col("record")))
-        out = check.check(out, masked, typed=f"__row_{i}" if typed else None, tag=f"t{i}")
+        out = check.check(out, masked, typed=f"__row_{i}" if typed else None, tag=f"t{i}", fenced=False)
         out = out.withColumnsRenamed({"reason": f"__reason_{i}", "location": f"__location_{i}"})
         reasons.append(F.col(f"__reason_{i}"))
         locations.append(F.col(f"__location_{i}"))
@@ -134,7 +134,8 @@ def check_records(
     drop += [f"__location_{i}" for i in range(len(checks))]
     if typed:
         drop += rows
-    return out.drop(*drop)
+    # One fence for all topics: later filters see finished reasons, never the checks.
+    return fence(out.drop(*drop), ["reason", "location"])
 
 
 def outcome(parsed_and_checked: DataFrame) -> Column:

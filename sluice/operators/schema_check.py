@@ -405,16 +405,21 @@ class RecordCheck:
             self._memo[key] = (steps, created + list(firsts))
         return self._memo[key]
 
-    def check(self, df: DataFrame, record: str = "record", typed: str | None = None, tag: str = "chk") -> DataFrame:
+    def check(
+        self, df: DataFrame, record: str = "record", typed: str | None = None, tag: str = "chk", fenced: bool = True
+    ) -> DataFrame:
         """Add ``reason`` and ``location`` for the VARIANT object in column ``record``.
 
         With ``typed`` set, also add a struct column of that name holding the
         table row for records that fit (null otherwise).  Null records get null
-        reason, location and row.
+        reason, location and row.  ``fenced=False`` leaves the fence to the
+        caller, who may stack several checks under one fence.
         """
         steps, temporary = self._steps(record, typed, tag)
         out = df
         for step in steps:
             out = out.withColumns(step)
         out = out.drop(*temporary)
+        if not fenced:
+            return out
         return fence(out, ["reason", "location"] + ([typed] if typed else []))
