@@ -19,7 +19,7 @@ table formats with transactional appends (idempotent by batch id) close it.
 from __future__ import annotations
 
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -33,6 +33,10 @@ from sluice.sinks.deadletters import append_deadletters
 from sluice.sinks.tables import (
     CREATE_IF_NEEDED,
     WRITE_APPEND,
+    WRITE_EMPTY,
+    WRITE_TRUNCATE,
+    TableMissing,
+    TableNotEmpty,
     check_dispositions,
     resolve_deadletter_table,
     route_rows,
@@ -173,11 +177,35 @@ def prepare_target(warehouse: Warehouse, target: IngestTarget) -> None:
     """Fail before reading when the output must exist and does not."""
     check_dispositions(target.write_disposition, target.create_disposition)
     if target.create_disposition != CREATE_IF_NEEDED and not warehouse.exists(target.output_table):
-        from sluice.sinks.tables import TableMissing
-
         raise TableMissing(f"table {target.output_table} does not exist")
 
 
+def _fresh_checkpoint(spark: SparkSession, checkpoint: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    offsets = jvm.org.apache.hadoop.fs.Path(f"{checkpoint.rstrip('/')}/offsets")
+    fs = offsets.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return not fs.exists(offsets)
+
+
+def apply_write_disposition_once(
+    warehouse: Warehouse, target: IngestTarget, spark: SparkSession, checkpoint: str
+) -> IngestTarget:
+    """Apply WRITE_TRUNCATE / WRITE_EMPTY when a stream first starts; batches then append.
+
+    On a fresh checkpoint an existing target is emptied (TRUNCATE) or must be
+    empty (EMPTY); a restart from a stored checkpoint applies neither again.
+    """
+    if target.write_disposition == WRITE_APPEND or not warehouse.exists(target.output_table):
+        return replace(target, write_disposition=WRITE_APPEND)
+    if _fresh_checkpoint(spark, checkpoint):
+        if target.write_disposition == WRITE_EMPTY and not warehouse.is_empty(target.output_table):
+            raise TableNotEmpty(f"table {target.output_table} is not empty")
+        if target.write_disposition == WRITE_TRUNCATE:
+            columns = warehouse.read(target.output_table).schema
+            warehouse.insert(target.output_table, spark.createDataFrame([], columns), overwrite=True)
+    return replace(target, write_disposition=WRITE_APPEND)
+
+
 def start_ingest(
     messages: DataFrame,
     warehouse: Warehouse,
@@ -194,6 +222,7 @@ def start_ingest(
     restarting with the same folder resumes after the last committed batch.
     """
     prepare_target(warehouse, target)
+    target = apply_write_disposition_once(warehouse, target, messages.sparkSession, checkpoint)
     log = CommitLog(messages.sparkSession, f"{checkpoint}/_sink_commits")
     writer = messages.writeStream.foreachBatch(
         batch_writer(warehouse, target, log, with_deadletters, after_output)

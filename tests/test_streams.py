@@ -30,3 +30,29 @@ def test_main_plus_deadletters_cover_the_topic(spark, small_tables):
     main = streams.ingest_stream(spark, small_tables).count()
     errors = streams.ingest_with_deadletter(spark, small_tables).count()
     assert main + errors == topic_rows
+
+
+def test_truncate_applies_once_per_stream(spark, small_tables):
+    import uuid
+
+    from sluice.operators.declared_schema import parse_declared_schema
+    from sluice.session import new_run_dir
+    from sluice.sources.messages import publish, subscription_stream
+    from sluice.sources.tables import Warehouse
+    from sluice.streaming.ingest import IngestTarget, start_ingest
+
+    schema = parse_declared_schema("p:d.notes", '[{"name": "id", "type": "STRING", "mode": "NULLABLE"}]')
+    root = new_run_dir(spark, "truncate")
+    wh = Warehouse(spark, f"{root}/wh", prefix=f"t{uuid.uuid4().hex[:6]}_")
+    wh.create("p:d.notes", schema.struct_type())
+    wh.insert("p:d.notes", spark.createDataFrame([("old",)], "id string"))
+    # Payloads below are made up for the test.
+    rows = [(f"m{i}", "t", None, None, None, f'{{"id":"n{i}"}}'.encode()) for i in range(6)]
+    feed = spark.createDataFrame(rows, "message_id string, topic string, publish_time timestamp, ordering_key string, attributes map<string,string>, payload binary")
+    publish(feed.withColumn("publish_time", F.current_timestamp()), f"{root}/topic", files=3)
+    target = IngestTarget("p:d.notes", schema, write_disposition="WRITE_TRUNCATE")
+    stream = subscription_stream(spark, f"{root}/topic", files_per_trigger=1)
+    query = start_ingest(stream, wh, target, f"{root}/ckpt", with_deadletters=False)
+    query.awaitTermination()
+    ids = sorted(r.id for r in wh.read("p:d.notes").collect())
+    assert ids == [f"n{i}" for i in range(6)]
