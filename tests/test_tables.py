@@ -26,3 +26,48 @@ def test_disposition_matrix(spark):
 def test_deadletter_table_default(spark):
     assert sink.resolve_deadletter_table(None, "d.t") == "d.t_error_records"
     assert sink.resolve_deadletter_table("", "d.t") == ""
+
+
+def test_routed_write_sends_each_row_once(spark):
+    from pyspark.sql import types as T
+
+    schema = T.StructType([
+        T.StructField("id", T.LongType()), T.StructField("active", T.BooleanType()), T.StructField("region_code", T.StringType())
+    ])
+    rows = spark.createDataFrame(
+        [(1, True, "R01"), (2, False, "R01"), (3, True, "R02"), (4, None, "R02"), (5, True, None), (6, True, "R01")], schema
+    )
+    root = new_run_dir(spark, "routed")
+    wh = Warehouse(spark, f"{root}/wh", prefix=f"t{uuid.uuid4().hex[:6]}_")
+    counts = sink.write_routed(wh, rows, "p:ingest.accounts", "ingest_{region_code}", "accounts_{ACTIVE}", schema, f"{root}/routed")
+    got = {(r.dataset, r.table_name): r.rows for r in counts.collect()}
+    assert got == {
+        ("ingest_R01", "accounts_true"): 2,
+        ("ingest_R01", "accounts_false"): 1,
+        ("ingest_R02", "accounts_true"): 1,
+        ("ingest", "accounts"): 2,
+    }
+    assert sorted(r.id for r in wh.read("p:ingest_R01.accounts_true").collect()) == [1, 6]
+
+
+def test_day_partitions_follow_the_named_time(spark):
+    import datetime as dt
+
+    from pyspark.sql import types as T
+
+    schema = T.StructType([T.StructField("device_id", T.StringType()), T.StructField("reading_ts", T.TimestampType())])
+    utc = dt.timezone.utc
+    rows = spark.createDataFrame(
+        [
+            ("a", dt.datetime(2026, 3, 5, 23, 59, tzinfo=utc), dt.datetime(2026, 3, 6, 0, 1, tzinfo=utc)),
+            ("b", dt.datetime(2026, 3, 2, 1, 0, tzinfo=utc), dt.datetime(2026, 3, 5, 0, 0, tzinfo=utc)),
+        ],
+        "device_id string, reading_ts timestamp, event_time timestamp",
+    )
+    wh = Warehouse(spark, new_run_dir(spark, "parts"), prefix=f"t{uuid.uuid4().hex[:6]}_")
+    sink.write_time_partitioned(wh, "p:d.r", rows, "Time", "reading_ts", schema=schema)
+    got = {r.device_id: str(r.partition_date) for r in wh.read("p:d.r").collect()}
+    assert got == {"a": "2026-03-05", "b": "2026-03-02"}
+    sink.write_time_partitioned(wh, "p:d.s", rows, "Time", None, schema=schema)
+    got = {r.device_id: str(r.partition_date) for r in wh.read("p:d.s").collect()}
+    assert got == {"a": "2026-03-06", "b": "2026-03-05"}
