@@ -65,12 +65,12 @@ def dedupe_deadletter_records(spark: SparkSession, folder: str) -> DataFrame:
     return count_copies(_records(Inputs(spark, folder)))
 
 
-def replay_deadletters(inputs: Inputs, records: DataFrame, warehouse: Warehouse | None = None) -> DataFrame:
-    """Parse and check dead-lettered payloads again; append the ones that now fit.
+def replay_outcomes(inputs: Inputs, records: DataFrame) -> DataFrame:
+    """Parse and check dead-lettered payloads again: ``timestamp, outcome, row`` per row.
 
-    Returns ``timestamp, outcome, id`` per dead-letter row.  Fitting records are
-    appended to the accounts table of ``warehouse`` when one is given; the
-    dead-letter rows themselves are left in place.
+    ``outcome`` is ``parse_error`` (null payloads included), the refusal
+    reason, or ``replayed`` for records that now fit; ``row`` is the typed
+    accounts row of a replayed record.
     """
     check = inputs.check(ACCOUNTS_TABLE)
     envelopes = records.select(
@@ -87,15 +87,21 @@ def replay_deadletters(inputs: Inputs, records: DataFrame, warehouse: Warehouse
         .when(F.col("reason").isNotNull(), F.col("reason"))
         .otherwise(F.lit("replayed"))
     )
-    result = checked.select(
-        F.col("event_time").alias("timestamp"),
-        outcome.alias("outcome"),
-        F.col("row"),
-    )
-    if warehouse is not None:
-        replayed = result.where(F.col("outcome") == F.lit("replayed")).select("row.*")
-        warehouse.insert(ACCOUNTS_TABLE, replayed)
-    return result.select("timestamp", "outcome", F.col("row.id").alias("id"))
+    return checked.select(F.col("event_time").alias("timestamp"), outcome.alias("outcome"), F.col("row"))
+
+
+def replay_deadletters(inputs: Inputs, records: DataFrame, warehouse: Warehouse, scratch: str) -> DataFrame:
+    """Replay dead letters: append records that now fit, report every row's outcome.
+
+    The outcomes are computed once and written under ``scratch`` (a shared
+    folder); the append and the report both read that written table, so the
+    parse and check never run twice and the lineage stays short.  The
+    dead-letter rows themselves are left in place.
+    """
+    replay_outcomes(inputs, records).write.parquet(scratch)
+    written = inputs.spark.read.parquet(scratch)
+    warehouse.insert(ACCOUNTS_TABLE, written.where(F.col("outcome") == F.lit("replayed")).select("row.*"))
+    return written.select("timestamp", "outcome", F.col("row.id").alias("id"))
 
 
 def accounts_copy(inputs: Inputs) -> Warehouse:
@@ -112,5 +118,4 @@ def deadletter_replay(spark: SparkSession, folder: str) -> DataFrame:
     """Replay the dead-letter table: load records that now fit, report every row's outcome."""
     inputs = Inputs(spark, folder)
     wh = accounts_copy(inputs)
-    replay_deadletters(inputs, _records(inputs), wh)
-    return replay_deadletters(inputs, _records(inputs))
+    return replay_deadletters(inputs, _records(inputs), wh, f"{new_run_dir(spark, 'replay')}/outcomes")
