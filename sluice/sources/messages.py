@@ -54,13 +54,13 @@ def as_messages(df: DataFrame) -> DataFrame:
 def publish(messages: DataFrame, folder: str, files: int | None = None) -> None:
     """Append messages to a topic folder as Parquet files.
 
-    ``files`` spreads the messages over that many files (a hash spread on the
-    message id, so copies of a message land in the same file); by default the
+    ``files`` spreads the messages evenly over that many files (round-robin, so
+    a message with very many copies cannot crowd one file); by default the
     messages keep their own partitioning.
     """
     out = as_messages(messages)
     if files is not None:
-        out = out.repartition(files, F.xxhash64("message_id", "topic"))
+        out = out.repartition(files)
     out.write.mode("append").parquet(folder)
 
 
