@@ -112,8 +112,10 @@ def topic_stream(
 
 
 def _start_literal(start: dt.datetime | str | None) -> Column:
+    # The reader's start is fixed when it is created; current_timestamp() would
+    # move with every micro-batch.
     if start is None:
-        return F.current_timestamp()
+        start = dt.datetime.now(dt.timezone.utc)
     if isinstance(start, str):
         return F.lit(start).cast("timestamp")
     if start.tzinfo is None:
