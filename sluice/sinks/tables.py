@@ -255,8 +255,5 @@ def write_routed(
     project = parse_table_spec(default_table).project
     for r in routes:
         spec = f"{project + ':' if project else ''}{r['dataset']}.{r['table_name']}"
-        if not warehouse.exists(spec):
-            warehouse.attach(spec, f"{routed_root}/dataset={r['dataset']}/table_name={r['table_name']}")
-        else:
-            warehouse.spark.catalog.refreshTable(warehouse.table_name(spec))
+        warehouse.attach(spec, f"{routed_root}/dataset={r['dataset']}/table_name={r['table_name']}", schema=schema)
     return counts

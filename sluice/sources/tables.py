@@ -58,6 +58,7 @@ class Warehouse:
         self.spark = spark
         self.root = root.rstrip("/")
         self.prefix = prefix
+        self._databases: set[str] = set()
 
     def ref(self, spec: str | TableRef) -> TableRef:
         return spec if isinstance(spec, TableRef) else parse_table_spec(spec)
@@ -85,7 +86,7 @@ class Warehouse:
     ) -> None:
         """Create an empty table with these columns (and partition columns)."""
         ref = self.ref(spec)
-        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {_ident(self.database(ref))}")
+        self.ensure_database(ref)
         columns = ", ".join(
             f"{_ident(f.name)} {f.dataType.simpleString()}" for f in schema.fields
         )
@@ -98,12 +99,24 @@ class Warehouse:
             f"LOCATION {_sql_string(self.location(ref))}{props}"
         )
 
-    def attach(self, spec: str | TableRef, path: str, fmt: str = "parquet") -> None:
-        """Register existing files as the table ``spec`` (an external table; nothing is copied)."""
+    def ensure_database(self, spec: str | TableRef) -> None:
+        database = self.database(spec)
+        if database not in self._databases:
+            self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {_ident(database)}")
+            self._databases.add(database)
+
+    def attach(self, spec: str | TableRef, path: str, fmt: str = "parquet", schema: T.StructType | None = None) -> None:
+        """Register existing files as the table ``spec`` (an external table; nothing is copied).
+
+        Giving ``schema`` spares Spark from reading file footers to infer it.
+        """
         ref = self.ref(spec)
-        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {_ident(self.database(ref))}")
+        self.ensure_database(ref)
+        columns = ""
+        if schema is not None:
+            columns = " (" + ", ".join(f"{_ident(f.name)} {f.dataType.simpleString()}" for f in schema.fields) + ")"
         self.spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {self.table_name(ref)} USING {fmt} LOCATION {_sql_string(path)}"
+            f"CREATE TABLE IF NOT EXISTS {self.table_name(ref)}{columns} USING {fmt} LOCATION {_sql_string(path)}"
         )
 
     def read(self, spec: str | TableRef) -> DataFrame:
