@@ -26,6 +26,26 @@ GROUP BY timestamp, payloadString, payloadBytes, attributes, errorMessage, stack
 """
 
 
+# The dead-letter summary as plain SQL (dates in UTC).
+DEADLETTER_SUMMARY_SQL = """
+SELECT CAST(timestamp AS DATE) AS day, kind, reason, count(*) AS rows,
+       count(DISTINCT payloadBytes) AS distinct_payloads
+FROM (
+  SELECT timestamp, payloadBytes,
+    CASE WHEN starts_with(errorMessage, 'Failed to serialize json to table row: ') THEN 'parse'
+         WHEN json_valid(errorMessage) AND json_type(errorMessage) = 'OBJECT'
+              AND json_type(errorMessage, '$.reason') = 'VARCHAR' THEN 'insert'
+         ELSE 'other' END AS kind,
+    CASE WHEN NOT starts_with(coalesce(errorMessage, ''), 'Failed to serialize json to table row: ')
+              AND json_valid(errorMessage) AND json_type(errorMessage) = 'OBJECT'
+              AND json_type(errorMessage, '$.reason') = 'VARCHAR'
+         THEN errorMessage ->> '$.reason' END AS reason
+  FROM error_records
+) kinds
+GROUP BY CAST(timestamp AS DATE), kind, reason
+"""
+
+
 def _records(inputs: Inputs) -> DataFrame:
     return inputs.table("error_records")
 

@@ -50,3 +50,15 @@ def test_table_scan_matches_sql(spark, small_tables):
     ours = sorted(r.id for r in export.read_table(spark, small_tables).collect())
     theirs = sorted(r[0] for r in duck(small_tables, export.ACCOUNTS_SCAN_SQL, ["account_rows"]))
     assert ours == theirs
+
+
+def test_deadletter_summary_matches_sql(spark, small_tables):
+    ours = sorted(
+        (str(r.day), r.kind, r.reason, r.rows, r.distinct_payloads)
+        for r in deadletters.deadletter_summary(spark, small_tables).collect()
+    )
+    con = duckdb.connect()
+    con.execute("SET TimeZone = 'UTC'")
+    con.execute(f"CREATE VIEW error_records AS SELECT * FROM '{small_tables}/error_records.parquet'")
+    theirs = sorted((str(r[0]), r[1], r[2], r[3], r[4]) for r in con.execute(deadletters.DEADLETTER_SUMMARY_SQL).fetchall())
+    assert ours == theirs
