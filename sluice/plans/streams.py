@@ -68,6 +68,52 @@ FEED_FILES = 16
 FILES_PER_TRIGGER = 8
 
 
+# What the live job's subscription receives, as plain SQL over the feed.
+SUBSCRIPTION_SQL = """
+SELECT message_id, publish_time AS event_time, attributes, payload
+FROM inbound_messages WHERE topic = 'projects/lumen-data-dev/topics/account-updates'
+"""
+
+# What the readings topic reader sees from its start time, as plain SQL.
+TOPIC_FROM_START_SQL = """
+SELECT message_id, publish_time AS event_time, attributes, payload
+FROM inbound_messages
+WHERE topic = 'projects/lumen-data-dev/topics/sensor-readings'
+  AND publish_time >= TIMESTAMPTZ '2026-03-05 00:00:00+00'
+"""
+
+# A table created from its declared schema and loaded with every dead-letter row.
+LOADED_DEADLETTERS_SQL = """
+SELECT timestamp, payloadString, payloadBytes, attributes, errorMessage, stacktrace FROM error_records
+"""
+
+# The disposition matrix: outcome and rows after writing all n account rows.
+DISPOSITION_MATRIX_SQL = """
+SELECT write_disposition, create_disposition, target_state, outcome,
+       factor * (SELECT count(*) FROM account_rows) AS rows_after
+FROM (VALUES
+  ('WRITE_APPEND', 'CREATE_IF_NEEDED', 'missing', 'created', 1),
+  ('WRITE_APPEND', 'CREATE_IF_NEEDED', 'empty', 'written', 1),
+  ('WRITE_APPEND', 'CREATE_IF_NEEDED', 'has_rows', 'appended', 2),
+  ('WRITE_APPEND', 'CREATE_NEVER', 'missing', 'error', NULL),
+  ('WRITE_APPEND', 'CREATE_NEVER', 'empty', 'written', 1),
+  ('WRITE_APPEND', 'CREATE_NEVER', 'has_rows', 'appended', 2),
+  ('WRITE_TRUNCATE', 'CREATE_IF_NEEDED', 'missing', 'created', 1),
+  ('WRITE_TRUNCATE', 'CREATE_IF_NEEDED', 'empty', 'written', 1),
+  ('WRITE_TRUNCATE', 'CREATE_IF_NEEDED', 'has_rows', 'replaced', 1),
+  ('WRITE_TRUNCATE', 'CREATE_NEVER', 'missing', 'error', NULL),
+  ('WRITE_TRUNCATE', 'CREATE_NEVER', 'empty', 'written', 1),
+  ('WRITE_TRUNCATE', 'CREATE_NEVER', 'has_rows', 'replaced', 1),
+  ('WRITE_EMPTY', 'CREATE_IF_NEEDED', 'missing', 'created', 1),
+  ('WRITE_EMPTY', 'CREATE_IF_NEEDED', 'empty', 'written', 1),
+  ('WRITE_EMPTY', 'CREATE_IF_NEEDED', 'has_rows', 'error', 1),
+  ('WRITE_EMPTY', 'CREATE_NEVER', 'missing', 'error', NULL),
+  ('WRITE_EMPTY', 'CREATE_NEVER', 'empty', 'written', 1),
+  ('WRITE_EMPTY', 'CREATE_NEVER', 'has_rows', 'error', 1)
+) AS cases(write_disposition, create_disposition, target_state, outcome, factor)
+"""
+
+
 @dataclass
 class Run:
     """Folders and catalog namespace of one run."""

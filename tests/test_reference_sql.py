@@ -62,3 +62,23 @@ def test_deadletter_summary_matches_sql(spark, small_tables):
     con.execute(f"CREATE VIEW error_records AS SELECT * FROM '{small_tables}/error_records.parquet'")
     theirs = sorted((str(r[0]), r[1], r[2], r[3], r[4]) for r in con.execute(deadletters.DEADLETTER_SUMMARY_SQL).fetchall())
     assert ours == theirs
+
+
+def test_stream_reads_match_sql(spark, small_tables):
+    from sluice.plans import streams
+
+    for query, sql in ((streams.read_subscription, streams.SUBSCRIPTION_SQL), (streams.read_topic, streams.TOPIC_FROM_START_SQL)):
+        ours = sorted(r.message_id for r in query(spark, small_tables).collect())
+        theirs = sorted(r[0] for r in duck(small_tables, sql, ["inbound_messages"]))
+        assert ours == theirs
+
+
+def test_sinks_match_sql(spark, small_tables):
+    from sluice.plans import streams
+
+    ours = sorted((r.errorMessage or "", r.stacktrace or "") for r in streams.load_with_declared_schema(spark, small_tables).collect())
+    theirs = sorted((r[4] or "", r[5] or "") for r in duck(small_tables, streams.LOADED_DEADLETTERS_SQL, ["error_records"]))
+    assert ours == theirs
+    ours = sorted(tuple(r) for r in streams.write_table(spark, small_tables).collect())
+    theirs = sorted(tuple(r) for r in duck(small_tables, streams.DISPOSITION_MATRIX_SQL, ["account_rows"]))
+    assert ours == theirs
