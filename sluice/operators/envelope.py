@@ -153,20 +153,6 @@ def fail_refused(checked: DataFrame) -> DataFrame:
     return fail_where(checked, refused, F.col("reason"), CHECK_TRACE)
 
 
-def to_typed_rows(checked: DataFrame, check: RecordCheck, keep: list[str] | tuple[str, ...] = ()) -> DataFrame:
-    """Typed table columns for fitting records; null typed columns for the rest.
-
-    ``checked`` holds parsed envelopes (``record``, ``error_message``); ``keep``
-    lists envelope columns to carry alongside the typed ones.
-    """
-    with_rows = check.check(checked.drop("reason", "location"), "record", typed="_typed")
-    ok = F.col("error_message").isNull() & F.col("reason").isNull() & F.col("record").isNotNull()
-    names = check.schema.names
-    return with_rows.select(
-        *keep, *[F.when(ok, F.col("_typed")[n]).alias(n) for n in names]
-    )
-
-
 def split_outcomes(envelopes: DataFrame) -> DataFrame:
     """Tag every envelope ``success`` (no error) or ``failure``: each row gets one side."""
     return envelopes.withColumn(

@@ -12,7 +12,6 @@ query wins when both are given, and a job with neither is an error.
 
 from __future__ import annotations
 
-import json
 import re
 from dataclasses import dataclass
 
@@ -183,6 +182,3 @@ def read_source(
         return read_table(warehouse, input_table_spec)
     raise ValueError("a source needs input_table_spec or query")
 
-
-def declared_json_of(schema_fields: list[dict]) -> str:
-    return json.dumps(schema_fields, separators=(",", ":"))
