@@ -56,3 +56,20 @@ def test_strict_parse_raises(spark):
     df = env.parse_strict(env.wrap_messages(messages(spark, [b'{"a":1}', b"nope"])))
     with pytest.raises(Exception):
         df.count()
+
+
+def test_kafka_rows_map_to_messages(spark):
+    from sluice.sources.messages import MESSAGE_COLUMNS, from_kafka
+
+    # A made-up Kafka record, shaped like the Kafka source's rows.
+    kafka = spark.createDataFrame(
+        [(b"k1", b'{"id":1}', "updates", 3, 42, T0, [("origin", b"edge")])],
+        "key binary, value binary, topic string, partition int, offset long, timestamp timestamp, "
+        "headers array<struct<key:string,value:binary>>",
+    )
+    row = from_kafka(kafka).collect()[0]
+    assert tuple(from_kafka(kafka).columns) == MESSAGE_COLUMNS
+    assert row.message_id == "updates:3:42" and row.ordering_key == "k1"
+    assert row.attributes == {"origin": "edge"} and bytes(row.payload) == b'{"id":1}'
+    parsed = env.messages_to_records(from_kafka(kafka)).collect()[0]
+    assert parsed.error_message is None
