@@ -93,12 +93,16 @@ def write_table(
     schema: T.StructType | None = None,
     partition_by: tuple[str, ...] = (),
     required: tuple[str, ...] = (),
+    describe: bool = True,
 ) -> str:
     """Write ``rows`` to a table under the dispositions; returns what happened.
 
     ``created`` (new table), ``written`` (existing empty table), ``appended`` or
     ``replaced``.  Raises ``TableMissing`` / ``TableNotEmpty`` for forbidden
-    writes, before anything is written.
+    writes, before anything is written.  With ``describe=False`` an existing
+    table is not probed for rows unless WRITE_EMPTY needs it (streams append
+    every micro-batch and need no label), and ``appended`` / ``replaced`` is
+    returned.
     """
     check_dispositions(write_disposition, create_disposition)
     rows = require_not_null(rows, required)
@@ -108,7 +112,7 @@ def write_table(
         warehouse.create(table_spec, schema or rows.schema, partition_by)
         warehouse.insert(table_spec, rows)
         return CREATED
-    empty = warehouse.is_empty(table_spec)
+    empty = warehouse.is_empty(table_spec) if describe or write_disposition == WRITE_EMPTY else False
     if write_disposition == WRITE_EMPTY and not empty:
         raise TableNotEmpty(f"table {table_spec} is not empty")
     overwrite = write_disposition == WRITE_TRUNCATE
@@ -142,6 +146,7 @@ def write_time_partitioned(
     create_disposition: str = CREATE_IF_NEEDED,
     schema: T.StructType | None = None,
     required: tuple[str, ...] = (),
+    describe: bool = True,
 ) -> str:
     """Write rows partitioned by UTC day when ``partition_type`` is ``'Time'``.
 
@@ -154,14 +159,15 @@ def write_time_partitioned(
         raise DispositionError(f"unknown partition type {partition_type!r}")
     if partition_type == "None":
         out = rows.drop(event_time) if event_time in rows.columns and schema is not None else rows
-        return write_table(warehouse, table_spec, out, write_disposition, create_disposition, schema, (), required)
+        return write_table(warehouse, table_spec, out, write_disposition, create_disposition, schema, (), required, describe)
     dated = with_partition_date(rows, partition_col, event_time)
     if event_time in dated.columns and (schema is None or event_time not in schema.fieldNames()):
         dated = dated.drop(event_time)
     base = schema or dated.drop(PARTITION_DATE).schema
     table_schema = T.StructType([*base.fields, T.StructField(PARTITION_DATE, T.DateType())])
     return write_table(
-        warehouse, table_spec, dated, write_disposition, create_disposition, table_schema, (PARTITION_DATE,), required
+        warehouse, table_spec, dated, write_disposition, create_disposition, table_schema, (PARTITION_DATE,), required,
+        describe,
     )
 
 

@@ -133,8 +133,8 @@ class Warehouse:
 
     def insert(self, spec: str | TableRef, rows: DataFrame, overwrite: bool = False) -> None:
         """Insert rows matched to the table's columns by name (missing ones as null)."""
-        table = self.read(spec)
-        ordered = align_to(rows, table.schema)
+        columns = self.spark.read.table(self.table_name(spec)).schema
+        ordered = align_to(rows, columns)
         ordered.write.insertInto(self.table_name(spec), overwrite=overwrite)
 
 

@@ -133,6 +133,7 @@ def write_main(warehouse: Warehouse, target: IngestTarget, rows: DataFrame) -> N
         create_disposition=target.create_disposition,
         schema=target.schema.struct_type(),
         required=required,
+        describe=False,
     )
 
 
