@@ -143,17 +143,21 @@ def batch_writer(
     commit_log: CommitLog | None,
     with_deadletters: bool = True,
     after_output: Callable[[int, str], None] | None = None,
+    prechecked: bool = False,
 ) -> Callable[[DataFrame, int], None]:
     """The ``foreachBatch`` function of an ingest job.
 
-    ``after_output(batch_id, output)`` runs after each committed output; drills
-    use it to stop a job between its two writes.
+    With ``prechecked`` the batches arrive already parsed and checked (the
+    streaming plan does it, analyzed once when the query starts); otherwise
+    each batch is parsed and checked here.  ``after_output(batch_id, output)``
+    runs after each committed output; drills use it to stop a job between its
+    two writes.
     """
     check = RecordCheck.for_schema(target.schema)
     deadletter_table = resolve_deadletter_table(target.deadletter_table, target.output_table)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        checked = checked_batch(batch, check).persist()
+        checked = (batch if prechecked else checked_batch(batch, check)).persist()
         try:
             outputs = [(MAIN, lambda: write_main(warehouse, target, main_rows(checked, keep_time=True)))]
             if with_deadletters:
@@ -225,8 +229,10 @@ def start_ingest(
     prepare_target(warehouse, target)
     target = apply_write_disposition_once(warehouse, target, messages.sparkSession, checkpoint)
     log = CommitLog(messages.sparkSession, f"{checkpoint}/_sink_commits")
-    writer = messages.writeStream.foreachBatch(
-        batch_writer(warehouse, target, log, with_deadletters, after_output)
+    # Parse and check inside the streaming plan: built and analyzed once, run per batch.
+    checked = checked_batch(messages, RecordCheck.for_schema(target.schema))
+    writer = checked.writeStream.foreachBatch(
+        batch_writer(warehouse, target, log, with_deadletters, after_output, prechecked=True)
     ).option("checkpointLocation", checkpoint)
     if processing_time is not None:
         writer = writer.trigger(processingTime=processing_time)
