@@ -39,7 +39,6 @@ from sluice.sinks.tables import (
     TableNotEmpty,
     check_dispositions,
     resolve_deadletter_table,
-    route_rows,
     write_time_partitioned,
 )
 from sluice.sources.tables import Warehouse
@@ -256,6 +255,5 @@ __all__ = [
     "deadletter_rows",
     "ingest_batch",
     "main_rows",
-    "route_rows",
     "start_ingest",
 ]
