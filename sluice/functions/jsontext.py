@@ -12,7 +12,7 @@ leaves whole-stage code generation and never raises.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Prefix of the error text of a payload that is not a JSON object.
@@ -23,11 +23,28 @@ VARIANT_ARRAY = "array<variant>"
 
 
 def parse_object(text: Column) -> Column:
-    """VARIANT of the leading JSON object in ``text``, or null if there is none."""
+    """VARIANT of the leading JSON object in ``text``, or null if there is none.
+
+    The text is parsed twice by this expression (test, then value); on a
+    DataFrame prefer ``with_parsed_object``, which parses once.
+    """
     parsed = F.try_parse_json(text)
     return F.when(F.try_variant_get(parsed, "$", VARIANT_OBJECT).isNotNull(), parsed)
 
 
+def with_parsed_object(df: DataFrame, text: Column, output: str) -> DataFrame:
+    """Add ``output``: the leading JSON object of ``text`` (or null), parsing each row once.
+
+    The parse is staged in its own column; Catalyst keeps it apart because the
+    next step reads it twice.
+    """
+    staged = df.withColumn(f"__{output}_json", F.try_parse_json(text))
+    value = F.col(f"__{output}_json")
+    return staged.withColumn(
+        output, F.when(F.try_variant_get(value, "$", VARIANT_OBJECT).isNotNull(), value)
+    ).drop(f"__{output}_json")
+
+
 def object_entries(record: Column) -> Column:
     """The top-level fields of a VARIANT object as ``map<string,variant>``."""
     return F.try_variant_get(record, "$", VARIANT_OBJECT)
@@ -43,13 +60,22 @@ def variant_text(value: Column) -> Column:
     return F.try_variant_get(value, "$", "string")
 
 
-def parse_exact_object(text: Column) -> Column:
-    """VARIANT of ``text`` when it is exactly one JSON object (white space around allowed).
+def with_exact_object(df: DataFrame, text: Column, output: str) -> DataFrame:
+    """Add ``output``: ``text`` as a VARIANT object when it is exactly one JSON object.
 
-    Wrapping the text in ``[...]`` makes trailing text a syntax error and a
-    second value a second element, so only a lone object survives.
+    White space around the object is allowed.  Wrapping the text in ``[...]``
+    makes trailing text a syntax error and a second value a second element, so
+    only a lone object survives.  Each row is parsed once (staged columns).
     """
-    wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
-    items = F.try_variant_get(wrapped, "$", VARIANT_ARRAY)
-    only = F.when(F.size(items) == 1, F.try_element_at(items, F.lit(1)))
-    return F.when(F.try_variant_get(only, "$", VARIANT_OBJECT).isNotNull(), only)
+    items_name = f"__{output}_items"
+    staged = df.withColumn(
+        items_name,
+        F.try_variant_get(F.try_parse_json(F.concat(F.lit("["), text, F.lit("]"))), "$", VARIANT_ARRAY),
+    )
+    only_name = f"__{output}_only"
+    items = F.col(items_name)
+    staged = staged.withColumn(only_name, F.when(F.size(items) == 1, F.try_element_at(items, F.lit(1))))
+    only = F.col(only_name)
+    return staged.withColumn(
+        output, F.when(F.try_variant_get(only, "$", VARIANT_OBJECT).isNotNull(), only)
+    ).drop(items_name, only_name)

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sluice.functions.fence import fence
-from sluice.functions.jsontext import parse_error_text, parse_object
+from sluice.functions.jsontext import parse_error_text, with_parsed_object
 from sluice.functions.text import utf8_text
 from sluice.operators.schema_check import RecordCheck
 
@@ -75,8 +75,8 @@ def parse_failsafe(envelopes: DataFrame) -> DataFrame:
     null payload).  Rows that already failed an earlier step are left failed.
     """
     already_failed = F.col("error_message").isNotNull()
-    parsed = envelopes.withColumn(
-        "record", F.when(~already_failed, parse_object(F.col("payload")))
+    parsed = with_parsed_object(
+        envelopes, F.when(~already_failed, F.col("payload")), "record"
     )
     # Only the parse is fenced; the error text is cheap to recompute in a filter.
     return fail_where(
@@ -89,7 +89,7 @@ def parse_failsafe(envelopes: DataFrame) -> DataFrame:
 
 def parse_strict(envelopes: DataFrame) -> DataFrame:
     """Parse payloads and fail the whole job on the first one that is not a JSON object."""
-    parsed = fence(envelopes.withColumn("record", parse_object(F.col("payload"))), ["record"])
+    parsed = fence(with_parsed_object(envelopes, F.col("payload"), "record"), ["record"])
     # The failure sits in a filter so that no projection can prune it away.
     return parsed.where(
         F.when(F.col("record").isNull(), F.raise_error(parse_error_text(F.col("payload")))).otherwise(F.lit(True))

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sluice.functions.fence import fence
-from sluice.functions.jsontext import parse_exact_object, variant_text
+from sluice.functions.jsontext import variant_text, with_exact_object
 from sluice.operators.schema_check import NULL, STRING, json_kind
 
 ENTRY_OPTIONS = {"ignoreNullFields": "false"}
@@ -49,7 +49,7 @@ def _text_or_json(value: Column, kind: Column) -> Column:
 
 def decode_entries(lines: DataFrame, line_column: str = "line", keep: list[str] | tuple[str, ...] = ()) -> DataFrame:
     """Decode JSON lines into ``valid, message, stacktrace, data`` (nulls when not valid)."""
-    parsed = fence(lines.withColumn("__entry", parse_exact_object(F.col(line_column))), ["__entry"])
+    parsed = fence(with_exact_object(lines, F.col(line_column), "__entry"), ["__entry"])
     obj = F.col("__entry")
     parts = parsed.select(
         *keep,

@@ -7,7 +7,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sluice.functions.jsontext import PARSE_ERROR_PREFIX, parse_exact_object, variant_text
+from sluice.functions.jsontext import PARSE_ERROR_PREFIX, variant_text, with_exact_object
 from sluice.functions.text import utf8_text
 from sluice.operators import envelope as env
 from sluice.operators.dedupe import count_copies
@@ -53,18 +53,19 @@ def _records(inputs: Inputs) -> DataFrame:
 def failure_kind(error_records: DataFrame) -> DataFrame:
     """Add ``kind`` (parse, insert, other) and, for inserts, the refusal ``reason``."""
     err = F.col("errorMessage")
-    parsed = parse_exact_object(err)
-    reason_value = F.try_variant_get(parsed, "$.reason", "variant")
+    parsed = with_exact_object(error_records, err, "__error")
+    with_reason = parsed.withColumn("__reason", F.try_variant_get(F.col("__error"), "$.reason", "variant"))
+    reason_value = F.col("__reason")
     is_insert = json_kind(reason_value) == F.lit(STRING)
     kind = (
         F.when(err.startswith(PARSE_ERROR_PREFIX), F.lit("parse"))
         .when(is_insert, F.lit("insert"))
         .otherwise(F.lit("other"))
     )
-    with_kind = error_records.withColumn("kind", kind)
+    with_kind = with_reason.withColumn("kind", kind)
     return with_kind.withColumn(
         "reason", F.when(F.col("kind") == F.lit("insert"), variant_text(reason_value))
-    )
+    ).drop("__error", "__reason")
 
 
 def deadletter_summary(spark: SparkSession, folder: str) -> DataFrame:
