@@ -56,3 +56,29 @@ def test_truncate_applies_once_per_stream(spark, small_tables):
     query.awaitTermination()
     ids = sorted(r.id for r in wh.read("p:d.notes").collect())
     assert ids == [f"n{i}" for i in range(6)]
+
+
+def test_stream_dedupe_drops_redelivered_copies(spark):
+    import datetime as dt
+
+    from sluice.operators.dedupe import dedupe_message_stream
+    from sluice.session import new_run_dir
+    from sluice.sources.messages import MESSAGE_SCHEMA, publish, subscription_stream
+
+    root = new_run_dir(spark, "dedupe")
+    t0 = dt.datetime(2026, 3, 2, tzinfo=dt.timezone.utc)
+    # Made-up messages: ids 1-4, with copies of 2 and 3 arriving in later files.
+    first = [(str(i), "t", t0 + dt.timedelta(minutes=i), None, None, b"{}") for i in (1, 2, 3)]
+    later = [(str(i), "t", t0 + dt.timedelta(minutes=i), None, None, b"{}") for i in (2, 3, 4)]
+    publish(spark.createDataFrame(first, MESSAGE_SCHEMA), f"{root}/topic", files=1)
+    publish(spark.createDataFrame(later, MESSAGE_SCHEMA), f"{root}/topic", files=1)
+    stream = dedupe_message_stream(subscription_stream(spark, f"{root}/topic", files_per_trigger=1))
+    query = (
+        stream.writeStream.format("parquet")
+        .option("checkpointLocation", f"{root}/ckpt")
+        .trigger(availableNow=True)
+        .start(f"{root}/out")
+    )
+    query.awaitTermination()
+    ids = sorted(r.message_id for r in spark.read.parquet(f"{root}/out").collect())
+    assert ids == ["1", "2", "3", "4"]
