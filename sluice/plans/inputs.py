@@ -33,8 +33,10 @@ class Inputs:
         self.spark = configure_session(spark)
         self.folder = folder.rstrip("/")
 
-    def table(self, name: str) -> DataFrame:
-        return spread_small_input(self.spark.read.parquet(f"{self.folder}/{name}.parquet"))
+    def table(self, name: str, spread: bool = True) -> DataFrame:
+        """A service table; data tables are spread over all cores when they arrive in few splits."""
+        df = self.spark.read.parquet(f"{self.folder}/{name}.parquet")
+        return spread_small_input(df) if spread else df
 
     @property
     def messages(self) -> DataFrame:
@@ -46,11 +48,11 @@ class Inputs:
 
     @property
     def jobs(self) -> DataFrame:
-        return self.table("ingest_jobs")
+        return self.table("ingest_jobs", spread=False)
 
     @property
     def schemas(self) -> DataFrame:
-        return self.table("table_schemas")
+        return self.table("table_schemas", spread=False)
 
     @cached_property
     def job_rows(self) -> dict[str, dict]:
