@@ -111,31 +111,36 @@ def check_records(
 
     ``checks`` is one ``RecordCheck`` for all rows, or one per topic; each
     per-topic check only sees its own topic's records.  Rows of a topic with no
-    check, and rows without a record, get null reason.  With ``typed`` set, a
-    struct column of that name holds the table row of each fitting record.
+    check, and rows without a record, get null reason.  With ``typed`` set (a
+    single check only), a struct column of that name holds the table row of
+    each fitting record.
     """
     if isinstance(checks, RecordCheck):
         return checks.check(parsed, "record", typed=typed)
+    if typed:
+        raise ValueError("typed rows need a single check: each topic's table has its own columns")
     out = parsed
-    reasons, locations, rows = [], [], []
+    plans, temporary, reasons, locations = [], [], [], []
     for i, (topic, check) in enumerate(checks.items()):
         masked = f"__record_{i}"
         out = out.withColumn(masked, F.when(F.col(topic_column) == F.lit(topic), F.col("record")))
-        out = check.check(out, masked, typed=f"__row_{i}" if typed else None, tag=f"t{i}", fenced=False)
-        out = out.withColumnsRenamed({"reason": f"__reason_{i}", "location": f"__location_{i}"})
+        steps, temp = check._steps(masked, None, f"t{i}", f"__reason_{i}", f"__location_{i}")
+        plans.append(steps)
+        temporary += temp + [masked, f"__reason_{i}", f"__location_{i}"]
         reasons.append(F.col(f"__reason_{i}"))
         locations.append(F.col(f"__location_{i}"))
-        rows.append(f"__row_{i}")
+    # The topics' checks are independent: step i of every topic goes into one projection.
+    for i in range(max((len(p) for p in plans), default=0)):
+        merged: dict[str, Column] = {}
+        for steps in plans:
+            if i < len(steps):
+                merged.update(steps[i])
+        out = out.withColumns(merged)
     null = F.lit(None).cast("string")
-    out = out.withColumns(
-        {"reason": F.coalesce(*reasons, null), "location": F.coalesce(*locations, null)}
-    )
-    drop = [f"__record_{i}" for i in range(len(checks))] + [f"__reason_{i}" for i in range(len(checks))]
-    drop += [f"__location_{i}" for i in range(len(checks))]
-    if typed:
-        drop += rows
+    finished = {"reason": F.coalesce(*reasons, null), "location": F.coalesce(*locations, null)}
+    out = out.withColumns(finished).drop(*temporary)
     # One fence for all topics: later filters see finished reasons, never the checks.
-    return fence(out.drop(*drop), ["reason", "location"])
+    return fence(out, ["reason", "location"])
 
 
 def outcome(parsed_and_checked: DataFrame) -> Column:

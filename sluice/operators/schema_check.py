@@ -381,8 +381,12 @@ class RecordCheck:
 
     # -- public ------------------------------------------------------------
 
-    def _steps(self, record: str, typed: str | None, tag: str) -> list[dict[str, Column]]:
-        key = (record, typed, tag)
+    def _steps(
+        self, record: str, typed: str | None, tag: str, reason_col: str = "reason", location_col: str = "location"
+    ) -> tuple[list[dict[str, Column]], list[str]]:
+        """The ``withColumns`` steps of one check and the temporary columns they leave."""
+        key = (record, typed, tag, reason_col, location_col)
+        reason_name, location_name = reason_col, location_col
         if key not in self._memo:
             steps, top, created = self._plan_steps(F.col(record), tag)
             locations = self._locations(top)
@@ -397,10 +401,10 @@ class RecordCheck:
                 cond = loc.isNotNull()
                 reason_col = F.when(cond, F.lit(reason)) if reason_col is None else reason_col.when(cond, F.lit(reason))
                 location_col = F.when(cond, loc) if location_col is None else location_col.when(cond, loc)
-            final = {"reason": F.when(has_record, reason_col), "location": F.when(has_record, location_col)}
+            final = {reason_name: F.when(has_record, reason_col), location_name: F.when(has_record, location_col)}
             steps.append(final)
             if typed is not None:
-                fits = has_record & F.col("reason").isNull()
+                fits = has_record & F.col(reason_name).isNull()
                 steps.append({typed: F.when(fits, F.struct(*self._typed(top)))})
             self._memo[key] = (steps, created + list(firsts))
         return self._memo[key]
