@@ -13,10 +13,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sluice.llm.samples import read_table
+from sluice.llm.staging import Staging
 
 WINDOW = 10
 GRAM = 5
 WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+# The same words before their letters are lowered; enough to count them.
+ANY_CASE_WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 # Benchmark fingerprints are broadcast up to this many (16 bytes each); beyond it they are shuffled.
 BROADCAST_FINGERPRINTS = 1_000_000
@@ -97,7 +100,8 @@ def find_contamination(
     )
     spanned = items.withColumn("_span", F.least(F.size("_words"), F.lit(WINDOW)))
     spans = sorted(r[0] for r in spanned.select("_span").distinct().collect())  # at most WINDOW numbers
-    counted = tokens.select("_doc", F.size("_words").cast("long").alias("n_words"))
+    count = F.regexp_count(F.coalesce(F.col(text), F.lit("")), F.lit(ANY_CASE_WORD)).cast("long")
+    counted = docs.select(F.col(row_id).alias("_doc"), count.alias("n_words"))
     hits, owners = None, None
     for span in spans:
         own = spanned.where(F.col("_span") == span)
@@ -108,6 +112,8 @@ def find_contamination(
     if hits is None:
         none = {"n_hit": F.lit(0).cast("long"), "n_items": F.lit(0).cast("long"), "items_sha256": F.sha2(F.lit(""), 256)}
         return counted.withColumnRenamed("_doc", row_id).withColumns(none | {"contaminated": F.lit(False)})
+    # Both sums below need the hits; finding them is the costly part, so they are written once.
+    hits = Staging(docs.sparkSession, "benchmark-hits").keep(hits)
     hit_words = (
         hits.select("_doc", F.explode(F.sequence(F.col("_start"), F.col("_start") + F.col("_span") - 1)).alias("_word"))
         .distinct()

@@ -69,7 +69,7 @@ class LanguageModel:
     def _log_frequencies(self, counts: dict[str, Counter]) -> tuple[dict[str, int], np.ndarray]:
         """The row of each entry, and by row its log share in each language, half a sighting added everywhere."""
         keys = sorted({key for c in counts.values() for key in c})
-        table = np.array([[counts[k][key] for k in self.languages] for key in keys], float).reshape(len(keys), -1) + 0.5
+        table = np.array([[counts[k][key] for k in self.languages] for key in keys], float).reshape(len(keys), len(self.languages)) + 0.5
         return {key: i for i, key in enumerate(keys)}, np.log(table / table.sum(0))
 
     def _backed_off(self, word: str) -> np.ndarray:

@@ -28,6 +28,8 @@ LEAST_ASSIGNED = 8
 STATES = string.ascii_letters + string.digits + "+/_=-."
 # A string counts as random from this log-likelihood ratio on, and this much of it a character.
 EVIDENCE, EVIDENCE_PER_CHAR = 15.0, 0.5
+# How many sightings a character's own share counts for against what followed its predecessor.
+PRIOR = 20
 # Ordinary strings are learned from about so many texts.
 ORDINARY_TEXTS = 2_000
 SPAN_TYPE = "struct<start:int,rank:int,kind:string,end:int>"
@@ -77,13 +79,14 @@ def _steps(value: Column) -> Column:
 
 
 def _log_chances(strings: DataFrame) -> list[float]:
-    """Log probability of each character after each other, with one extra sighting of every pair."""
+    """Log probability of each character after each other; rare predecessors lean on the character's own share."""
     width = len(STATES) + 1
-    counts = [1.0] * width**2  # at most width**2 rows are collected
+    counts = [0] * width**2  # at most width**2 rows are collected
     for step, n in strings.select(F.explode(_steps(F.col("value"))).alias("step")).groupBy("step").count().collect():
-        counts[step] += n
+        counts[step] = n
+    own = [(sum(counts[b::width]) + 1) / (sum(counts) + width) for b in range(width)]
     totals = [sum(counts[a * width : (a + 1) * width]) for a in range(width)]
-    return [math.log(n / totals[i // width]) for i, n in enumerate(counts)]
+    return [math.log((n + PRIOR * own[i % width]) / (totals[i // width] + PRIOR)) for i, n in enumerate(counts)]
 
 
 def train(random_strings: DataFrame, ordinary_strings: DataFrame) -> list[float]:
