@@ -60,21 +60,27 @@ def variant_text(value: Column) -> Column:
     return F.try_variant_get(value, "$", "string")
 
 
+# Ends the list that a text is parsed in.
+LAST = "end-of-entry"
+
+
 def with_exact_object(df: DataFrame, text: Column, output: str) -> DataFrame:
     """Add ``output``: ``text`` as a VARIANT object when it is exactly one JSON object.
 
-    White space around the object is allowed.  Wrapping the text in ``[...]``
-    makes trailing text a syntax error and a second value a second element, so
-    only a lone object survives.  Each row is parsed once (staged columns).
+    White space around the object is allowed.  The text is parsed as the first
+    element of a list that ends with ``LAST``: trailing text is then a syntax
+    error, a second value a second element, and text that closes the list itself
+    leaves it without its end.
     """
     items_name = f"__{output}_items"
     staged = df.withColumn(
         items_name,
-        F.try_variant_get(F.try_parse_json(F.concat(F.lit("["), text, F.lit("]"))), "$", VARIANT_ARRAY),
+        F.try_variant_get(F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{LAST}"]'))), "$", VARIANT_ARRAY),
     )
     only_name = f"__{output}_only"
     items = F.col(items_name)
-    staged = staged.withColumn(only_name, F.when(F.size(items) == 1, F.try_element_at(items, F.lit(1))))
+    alone = (F.size(items) == 2) & (variant_text(F.try_element_at(items, F.lit(2))) == LAST)
+    staged = staged.withColumn(only_name, F.when(alone, F.try_element_at(items, F.lit(1))))
     only = F.col(only_name)
     return staged.withColumn(
         output, F.when(F.try_variant_get(only, "$", VARIANT_OBJECT).isNotNull(), only)

@@ -8,8 +8,7 @@ whole schema unreadable.
 
 ``declared_fields`` flattens the lists of a whole schema table on the executors
 (one row per field, nested ones included).  ``load_declared_schema`` reads the
-one schema a job needs to build its plan: a single configuration row, bounded
-by ``MAX_DECLARED_FIELDS``.
+one schema a job needs to build its plan: a single configuration row.
 """
 
 from __future__ import annotations
@@ -37,20 +36,25 @@ DECLARED_TYPES = {
 RECORD = "RECORD"
 MODES = ("NULLABLE", "REQUIRED", "REPEATED")
 
-# Deepest RECORD nesting read from a declared schema; deeper fields are invalid.
-MAX_DEPTH = 3
-# Largest number of fields a declared schema may have when a job loads it.
-MAX_DECLARED_FIELDS = 10_000
-
 INVALID_FIELD = "invalid field"
 
 
-def _fields_type(depth: int) -> str:
-    inner = f",fields:{_fields_type(depth + 1)}" if depth < MAX_DEPTH else ",fields:array<string>"
+def _fields_type(levels: int) -> str:
+    """The type of a field list whose RECORDs nest ``levels`` deep, itself included."""
+    inner = f",fields:{_fields_type(levels - 1)}" if levels > 1 else ",fields:array<string>"
     return f"array<struct<name:string,type:string,mode:string{inner}>>"
 
 
-FIELDS_TYPE = _fields_type(1)
+def _nesting(table_schemas: DataFrame) -> int:
+    """How deep the lists of the declared schemas nest (1 for schemas without RECORDs)."""
+    brackets = F.regexp_extract_all("schema_json", F.lit(r"[\[\]]"), F.lit(0))
+    start = F.struct(F.lit(0).alias("open"), F.lit(1).alias("most"))
+
+    def step(seen: Column, bracket: Column) -> Column:
+        depth = seen["open"] + F.when(bracket == "[", 1).otherwise(-1)
+        return F.struct(depth.alias("open"), F.greatest(seen["most"], depth).alias("most"))
+
+    return table_schemas.agg(F.max(F.aggregate(brackets, start, step, lambda seen: seen["most"]))).first()[0] or 1
 
 
 def _leaf_type(type_name: Column) -> Column:
@@ -61,12 +65,12 @@ def _leaf_type(type_name: Column) -> Column:
     return expr.otherwise(F.lit("STRING"))
 
 
-def _spark_type(field: Column, depth: int) -> Column:
+def _spark_type(field: Column, levels: int) -> Column:
     """DDL text of the column a declared field loads into."""
-    if depth < MAX_DEPTH:
+    if levels > 1:
         members = F.transform(
-            F.coalesce(field["fields"], F.array().cast(_fields_type(depth + 1))),
-            lambda g: F.concat(g["name"], F.lit(":"), _spark_type(g, depth + 1)),
+            F.coalesce(field["fields"], F.array().cast(_fields_type(levels - 1))),
+            lambda g: F.concat(g["name"], F.lit(":"), _spark_type(g, levels - 1)),
         )
         record = F.concat(F.lit("STRUCT<"), F.array_join(members, ","), F.lit(">"))
     else:
@@ -75,7 +79,7 @@ def _spark_type(field: Column, depth: int) -> Column:
     return F.when(field["mode"] == F.lit("REPEATED"), F.concat(F.lit("ARRAY<"), base, F.lit(">"))).otherwise(base)
 
 
-def _flatten(fields: Column, prefix: Column, depth: int) -> Column:
+def _flatten(fields: Column, prefix: Column, levels: int) -> Column:
     """All fields of a list and of its nested RECORDs, as one array of structs."""
     own = F.transform(
         fields,
@@ -84,25 +88,24 @@ def _flatten(fields: Column, prefix: Column, depth: int) -> Column:
             (i + 1).cast("int").alias("position"),
             f["type"].alias("type"),
             f["mode"].alias("mode"),
-            _spark_type(f, depth).alias("spark_type"),
+            _spark_type(f, levels).alias("spark_type"),
             (F.coalesce(f["mode"], F.lit("")) != F.lit("REQUIRED")).alias("nullable"),
             (
                 f["name"].isNotNull()
                 & f["type"].isNotNull()
                 & f["mode"].isNotNull()
-                & ((f["type"] != F.lit(RECORD)) | F.lit(depth < MAX_DEPTH))
             ).alias("complete"),
         ),
     )
-    if depth >= MAX_DEPTH:
+    if levels == 1:
         return own
     nested = F.flatten(
         F.transform(
             fields,
             lambda f: _flatten(
-                F.coalesce(f["fields"], F.array().cast(_fields_type(depth + 1))),
+                F.coalesce(f["fields"], F.array().cast(_fields_type(levels - 1))),
                 F.concat(prefix, f["name"], F.lit(".")),
-                depth + 1,
+                levels - 1,
             ),
         )
     )
@@ -117,11 +120,12 @@ def declared_fields(table_schemas: DataFrame) -> DataFrame:
     read gives a single row whose field columns are null and ``error`` is
     ``'invalid field'``.
     """
+    levels = _nesting(table_schemas)
     parsed = table_schemas.select(
-        "table_spec", F.from_json("schema_json", FIELDS_TYPE).alias("fields")
+        "table_spec", F.from_json("schema_json", _fields_type(levels)).alias("fields")
     ).select(
         "table_spec",
-        F.coalesce(_flatten(F.col("fields"), F.lit(""), 1), F.array()).alias("flat"),
+        F.coalesce(_flatten(F.col("fields"), F.lit(""), levels), F.array()).alias("flat"),
         F.col("fields").isNotNull().alias("readable"),
     )
     valid = F.col("readable") & F.forall("flat", lambda f: f["complete"])
@@ -249,24 +253,18 @@ def parse_declared_schema(table_spec: str, schema_json: str) -> DeclaredSchema:
         fields = json.loads(schema_json)
     except (TypeError, ValueError) as exc:
         raise SchemaNotReadable(f"declared schema of {table_spec} is not JSON") from exc
-    count = [0]
-    return DeclaredSchema(table_spec, _fields(fields, table_spec, 1, count))
+    return DeclaredSchema(table_spec, _fields(fields, table_spec))
 
 
-def _fields(items, table_spec: str, depth: int, count: list[int]) -> tuple[DeclaredField, ...]:
+def _fields(items, table_spec: str) -> tuple[DeclaredField, ...]:
     if not isinstance(items, list):
         raise SchemaNotReadable(f"declared schema of {table_spec}: a field list is not a list")
     out = []
     for item in items:
-        count[0] += 1
-        if count[0] > MAX_DECLARED_FIELDS:
-            raise SchemaNotReadable(f"declared schema of {table_spec} has over {MAX_DECLARED_FIELDS} fields")
         if not isinstance(item, dict) or any(item.get(k) is None for k in ("name", "type", "mode")):
             raise SchemaNotReadable(f"declared schema of {table_spec} has an {INVALID_FIELD}")
         nested: tuple[DeclaredField, ...] = ()
         if item["type"] == RECORD:
-            if depth >= MAX_DEPTH:
-                raise SchemaNotReadable(f"declared schema of {table_spec} nests deeper than {MAX_DEPTH}")
-            nested = _fields(item.get("fields") or [], table_spec, depth + 1, count)
+            nested = _fields(item.get("fields") or [], table_spec)
         out.append(DeclaredField(str(item["name"]), str(item["type"]), str(item["mode"]), nested))
     return tuple(out)

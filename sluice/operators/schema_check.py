@@ -51,10 +51,10 @@ TYPE_MISMATCH = "type_mismatch"
 REASONS = (DUPLICATE_FIELD, UNKNOWN_FIELD, MISSING_REQUIRED, TYPE_MISMATCH)
 
 # Text patterns a string value must match for the typed field kinds.
-INTEGER_TEXT = r"^-?[0-9]+$"
-NUMBER_TEXT = r"^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)([eE][+-]?[0-9]+)?$"
-DECIMAL_TEXT = r"^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)$"
-BASE64_TEXT = r"^([A-Za-z0-9+/]{4})*([A-Za-z0-9+/]{2}==|[A-Za-z0-9+/]{3}=)?$"
+INTEGER_TEXT = r"^-?[0-9]+\z"
+NUMBER_TEXT = r"^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)([eE][+-]?[0-9]+)?\z"
+DECIMAL_TEXT = r"^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)\z"
+BASE64_TEXT = r"^([A-Za-z0-9+/]{4})*([A-Za-z0-9+/]{2}==|[A-Za-z0-9+/]{3}=)?\z"
 DATE_TEXT = r"[0-9]{4}-[0-9]{2}-[0-9]{2}"
 TIME_TEXT = r"([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]([.][0-9]{1,6})?"
 DATETIME_TEXT = f"{DATE_TEXT}[T ]{TIME_TEXT}"
@@ -114,13 +114,13 @@ def scalar_fits(type_name: str, kind: Column, text: Column) -> Column:
     if type_name == "BYTES":
         return is_string & text.rlike(BASE64_TEXT)
     if type_name == "DATE":
-        return is_string & text.rlike(f"^{DATE_TEXT}$") & text.try_cast("date").isNotNull()
+        return is_string & text.rlike(rf"^{DATE_TEXT}\z") & text.try_cast("date").isNotNull()
     if type_name == "TIME":
-        return is_string & text.rlike(f"^{TIME_TEXT}$")
+        return is_string & text.rlike(rf"^{TIME_TEXT}\z")
     if type_name == "DATETIME":
-        return is_string & text.rlike(f"^{DATETIME_TEXT}$") & text.try_cast("timestamp_ntz").isNotNull()
+        return is_string & text.rlike(rf"^{DATETIME_TEXT}\z") & text.try_cast("timestamp_ntz").isNotNull()
     if type_name == "TIMESTAMP":
-        return is_string & text.rlike(f"^{DATETIME_TEXT}{ZONE_TEXT}$") & text.try_cast("timestamp").isNotNull()
+        return is_string & text.rlike(rf"^{DATETIME_TEXT}{ZONE_TEXT}\z") & text.try_cast("timestamp").isNotNull()
     if type_name == "RECORD":
         return kind == F.lit(OBJECT)
     return ~kind.isin(OBJECT, ARRAY)

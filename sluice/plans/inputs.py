@@ -16,15 +16,11 @@ from pyspark.sql import functions as F
 from sluice.operators.declared_schema import DeclaredSchema, load_declared_schema
 from sluice.operators.schema_check import RecordCheck
 from sluice.session import configure_session
-from sluice.sources.spread import spread_small_input
 
 ACCOUNTS_TOPIC_SUFFIX = "/topics/account-updates"
 READINGS_TOPIC_SUFFIX = "/topics/sensor-readings"
 NOTES_TOPIC_SUFFIX = "/topics/sample-notes"
 
-# Most job configurations a run will load onto the driver.
-MAX_JOBS = 10_000
-
 
 class Inputs:
     """The service's tables in one folder, read lazily."""
@@ -33,10 +29,9 @@ class Inputs:
         self.spark = configure_session(spark)
         self.folder = folder.rstrip("/")
 
-    def table(self, name: str, spread: bool = True) -> DataFrame:
-        """A service table; data tables are spread over all cores when they arrive in few splits."""
-        df = self.spark.read.parquet(f"{self.folder}/{name}.parquet")
-        return spread_small_input(df) if spread else df
+    def table(self, name: str) -> DataFrame:
+        """A service table, in the splits that Spark's file settings give it."""
+        return self.spark.read.parquet(f"{self.folder}/{name}.parquet")
 
     @property
     def messages(self) -> DataFrame:
@@ -48,19 +43,16 @@ class Inputs:
 
     @property
     def jobs(self) -> DataFrame:
-        return self.table("ingest_jobs", spread=False)
+        return self.table("ingest_jobs")
 
     @property
     def schemas(self) -> DataFrame:
-        return self.table("table_schemas", spread=False)
+        return self.table("table_schemas")
 
     @cached_property
     def job_rows(self) -> dict[str, dict]:
         """Job configurations by name (a small configuration table)."""
-        rows = self.jobs.limit(MAX_JOBS + 1).collect()
-        if len(rows) > MAX_JOBS:
-            raise ValueError(f"more than {MAX_JOBS} job configurations")
-        return {r["job_name"]: r.asDict() for r in rows}
+        return {r["job_name"]: r.asDict() for r in self.jobs.collect()}
 
     def job(self, name: str) -> dict:
         return self.job_rows[name]

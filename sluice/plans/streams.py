@@ -63,9 +63,6 @@ NOTES_JOB = "notes-backfill"
 ROUTED_JOB = "accounts-routed"
 READINGS_START = "2026-03-05 00:00:00"
 FEED_START = "2026-03-02 00:00:00"
-# Files each topic's messages are spread over when published, and read per batch.
-FEED_FILES = 16
-FILES_PER_TRIGGER = 8
 
 
 # What the live job's subscription receives, as plain SQL over the feed.
@@ -140,10 +137,10 @@ def new_run(spark: SparkSession, folder: str) -> Run:
     return Run(inputs, root, wh)
 
 
-def publish_feed(run: Run, topic: str, files: int = FEED_FILES) -> str:
+def publish_feed(run: Run, topic: str) -> str:
     """Publish the feed's messages of ``topic`` into that topic's folder."""
     folder = run.topic(topic)
-    publish(run.inputs.topic_messages(topic), folder, files)
+    publish(run.inputs.topic_messages(topic), folder)
     return folder
 
 
@@ -195,7 +192,7 @@ def read_subscription(spark: SparkSession, folder: str) -> DataFrame:
     """Every message the live accounts job's subscription receives, read as a stream."""
     run = new_run(spark, folder)
     topic = run.inputs.job(LIVE_JOB)["input_topic"]
-    stream = subscription_stream(spark, publish_feed(run, topic), topic, FILES_PER_TRIGGER)
+    stream = subscription_stream(spark, publish_feed(run, topic), topic)
     out = run.path("subscription-out")
     query = (
         stream.select("message_id", F.col("publish_time").alias("event_time"), "attributes", "payload")
@@ -212,7 +209,7 @@ def read_topic(spark: SparkSession, folder: str) -> DataFrame:
     """The readings topic read directly from a start time, with a fresh position."""
     run = new_run(spark, folder)
     topic = run.inputs.job(READINGS_JOB)["input_topic"]
-    stream = topic_stream(spark, publish_feed(run, topic), topic, READINGS_START, FILES_PER_TRIGGER)
+    stream = topic_stream(spark, publish_feed(run, topic), topic, READINGS_START)
     out = run.path("topic-out")
     query = (
         stream.select("message_id", F.col("publish_time").alias("event_time"), "attributes", "payload")
@@ -231,7 +228,7 @@ def read_topic(spark: SparkSession, folder: str) -> DataFrame:
 def _live_ingest(run: Run, with_deadletters: bool, after_output=None, checkpoint: str | None = None):
     topic = run.inputs.job(LIVE_JOB)["input_topic"]
     folder = run.topic(topic)
-    stream = subscription_stream(run.spark, folder, topic, FILES_PER_TRIGGER)
+    stream = subscription_stream(run.spark, folder, topic)
     target = target_of(run, LIVE_JOB)
     return start_ingest(
         stream,
@@ -302,7 +299,7 @@ def ingest_restart_resume(spark: SparkSession, folder: str) -> DataFrame:
 def _readings_run(spark: SparkSession, folder: str, start: str):
     run = new_run(spark, folder)
     topic = run.inputs.job(READINGS_JOB)["input_topic"]
-    stream = topic_stream(spark, publish_feed(run, topic), topic, start, FILES_PER_TRIGGER)
+    stream = topic_stream(spark, publish_feed(run, topic), topic, start)
     target = target_of(run, READINGS_JOB)
     _run_to_end(start_ingest(stream, run.warehouse, target, run.path("checkpoints/readings")))
     return run, target
@@ -338,8 +335,8 @@ def stream_outcome_totals(spark: SparkSession, folder: str) -> DataFrame:
     """Running totals per topic and outcome over the whole feed read as a stream."""
     run = new_run(spark, folder)
     feed_folder = run.path("topics/all")
-    publish(run.inputs.messages, feed_folder, FEED_FILES)
-    stream = subscription_stream(spark, feed_folder, None, FILES_PER_TRIGGER)
+    publish(run.inputs.messages, feed_folder)
+    stream = subscription_stream(spark, feed_folder, None)
     out = run.path("totals")
     _run_to_end(start_outcome_totals(stream, run.inputs.topic_checks(), out, run.path("checkpoints/totals")))
     return latest_totals(spark, out)
@@ -466,7 +463,7 @@ def publish_and_replay_deadletters(spark: SparkSession, folder: str) -> DataFram
     run = new_run(spark, folder)
     topic_dir = _publish_deadletters(run)
     out = run.path("replayed")
-    stream = subscription_stream(spark, topic_dir, DEADLETTER_TOPIC, FILES_PER_TRIGGER)
+    stream = subscription_stream(spark, topic_dir, DEADLETTER_TOPIC)
     query = (
         stream.select(
             "payload",

@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from sluice.sources.tables import Warehouse, aligned_columns, parse_table_spec
+from sluice.sources.tables import TableRef, Warehouse, aligned_columns, catalog_name, parse_table_spec
 
 WRITE_APPEND, WRITE_TRUNCATE, WRITE_EMPTY = "WRITE_APPEND", "WRITE_TRUNCATE", "WRITE_EMPTY"
 CREATE_IF_NEEDED, CREATE_NEVER = "CREATE_IF_NEEDED", "CREATE_NEVER"
@@ -229,8 +229,11 @@ def route_rows(
     )
 
 
-# Most distinct target tables a routed write registers.
-MAX_ROUTES = 100_000
+def _catalog_name(name: Column) -> Column:
+    """The column version of ``sluice.sources.tables.catalog_name``."""
+    letters = F.regexp_extract_all(name, F.lit(r"[\s\S]"), F.lit(0))
+    spelled = F.transform(letters, lambda c: F.when(c.rlike("[A-Za-z0-9_]"), c).otherwise(F.concat(F.lit("_x"), F.hex(c), F.lit("_"))))
+    return F.lower(F.when(name.rlike("[^A-Za-z0-9_]"), F.array_join(spelled, "")).otherwise(name))
 
 
 def write_routed(
@@ -242,24 +245,31 @@ def write_routed(
     schema: T.StructType,
     routed_root: str,
 ) -> DataFrame:
-    """Write each row to the table its templates name; returns ``(dataset, table_name, rows)``.
-
-    One distributed write, partitioned by route, puts every row in the folder
-    of its table (no shuffle, so a route holding most rows adds no skew).  Each
-    route's folder is then registered as a table if missing; only the distinct
-    routes, never the rows, reach the driver.
+    """Write each row to the table its templates name; returns ``(dataset, table_name, rows)`` of these rows.
+
+    Rows of the default table go through the normal table write, so a table that
+    exists already receives them.  All others are put in the folder of their table
+    by one distributed write, partitioned by route (no shuffle, so a route holding
+    most rows adds no skew), and each folder is registered as a table if missing.
+    Folders carry the names the catalog accepts; names that differ only in case
+    share a table.  Only the distinct routes, never the rows, reach the driver.
     """
+    ref = parse_table_spec(default_table)
     routed = route_rows(rows, default_table, dataset_template, table_template)
-    data = routed.select(*aligned_columns(routed, schema), "dataset", "table_name")
-    data.write.mode("append").partitionBy("dataset", "table_name").parquet(routed_root)
-    counts = (
-        warehouse.spark.read.parquet(routed_root).groupBy("dataset", "table_name").agg(F.count(F.lit(1)).alias("rows"))
-    )
-    routes = counts.select("dataset", "table_name").limit(MAX_ROUTES + 1).collect()
-    if len(routes) > MAX_ROUTES:
-        raise DispositionError(f"more than {MAX_ROUTES} routed tables")
-    project = parse_table_spec(default_table).project
-    for r in routes:
-        spec = f"{project + ':' if project else ''}{r['dataset']}.{r['table_name']}"
-        warehouse.attach(spec, f"{routed_root}/dataset={r['dataset']}/table_name={r['table_name']}", schema=schema)
-    return counts
+    data = routed.select(*aligned_columns(routed, schema), "dataset", "table_name").persist()
+    try:
+        routes = data.groupBy("dataset", "table_name").agg(F.count(F.lit(1)).alias("rows")).collect()
+        default = (F.col("dataset") == ref.dataset) & (F.col("table_name") == ref.table)
+        others = [r for r in routes if (r["dataset"], r["table_name"]) != (ref.dataset, ref.table)]
+        if len(others) < len(routes):
+            write_table(warehouse, default_table, data.where(default).drop("dataset", "table_name"), schema=schema, describe=False)
+        if others:
+            places = {"_dataset": _catalog_name(F.col("dataset")), "_table": _catalog_name(F.col("table_name"))}
+            named = data.where(~default).withColumns(places).drop("dataset", "table_name")
+            named.write.mode("append").partitionBy("_dataset", "_table").parquet(routed_root)
+        for r in others:
+            path = f"{routed_root}/_dataset={catalog_name(r['dataset'])}/_table={catalog_name(r['table_name'])}"
+            warehouse.attach(TableRef(ref.project, r["dataset"], r["table_name"]), path, schema=schema)
+    finally:
+        data.unpersist()
+    return warehouse.spark.createDataFrame(routes, "dataset string, table_name string, rows long")

@@ -9,16 +9,11 @@ from sluice.functions.text import utf8_bytes
 from sluice.sources.messages import as_messages, publish
 
 
-def message_id_of(payload: F.Column) -> F.Column:
-    """A message id derived from the payload, so a retried publish reuses it."""
-    return F.sha2(payload, 256)
-
-
 def publish_documents(documents: DataFrame, folder: str, topic: str, files: int | None = None) -> None:
     """Publish each ``document`` (JSON text) as one message with empty attributes."""
     payload = utf8_bytes(F.col("document"))
     messages = documents.select(
-        message_id_of(payload).alias("message_id"),
+        F.uuid().alias("message_id"),
         F.lit(topic).alias("topic"),
         F.current_timestamp().alias("publish_time"),
         F.lit(None).cast("string").alias("ordering_key"),
@@ -31,7 +26,7 @@ def publish_documents(documents: DataFrame, folder: str, topic: str, files: int
 def publish_payloads(messages: DataFrame, folder: str, topic: str, files: int | None = None) -> None:
     """Publish ``(payload, attributes)`` rows, such as dead-letter messages, to a topic."""
     out = messages.select(
-        message_id_of(F.coalesce(F.col("payload"), F.lit(b""))).alias("message_id"),
+        F.uuid().alias("message_id"),
         F.lit(topic).alias("topic"),
         F.current_timestamp().alias("publish_time"),
         F.lit(None).cast("string").alias("ordering_key"),

@@ -50,6 +50,11 @@ def _ident(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
+def catalog_name(name: str) -> str:
+    """``name`` as the catalog accepts it: lower case, other characters than letters, digits and _ as _x<hex>_."""
+    return re.sub(r"[^A-Za-z0-9_]", lambda m: f"_x{m[0].encode().hex()}_", name).lower()
+
+
 class Warehouse:
     """Catalog tables for table specs, rooted at one storage folder."""
 
@@ -63,15 +68,15 @@ class Warehouse:
         return spec if isinstance(spec, TableRef) else parse_table_spec(spec)
 
     def database(self, spec: str | TableRef) -> str:
-        return f"{self.prefix}{self.ref(spec).dataset}"
+        return f"{self.prefix}{catalog_name(self.ref(spec).dataset)}"
 
     def table_name(self, spec: str | TableRef) -> str:
         ref = self.ref(spec)
-        return f"{_ident(self.database(ref))}.{_ident(ref.table)}"
+        return f"{_ident(self.database(ref))}.{_ident(catalog_name(ref.table))}"
 
     def location(self, spec: str | TableRef) -> str:
         ref = self.ref(spec)
-        return f"{self.root}/{self.database(ref)}/{ref.table}"
+        return f"{self.root}/{self.database(ref)}/{catalog_name(ref.table)}"
 
     def exists(self, spec: str | TableRef) -> bool:
         return self.spark.catalog.tableExists(self.table_name(spec))

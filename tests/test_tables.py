@@ -71,3 +71,48 @@ def test_day_partitions_follow_the_named_time(spark):
     sink.write_time_partitioned(wh, "p:d.s", rows, "Time", None, schema=schema)
     got = {r.device_id: str(r.partition_date) for r in wh.read("p:d.s").collect()}
     assert got == {"a": "2026-03-06", "b": "2026-03-05"}
+
+
+def test_routed_write_keeps_odd_names_and_existing_rows(spark):
+    from pyspark.sql import types as T
+
+    from sluice.sources.tables import TableRef
+
+    schema = T.StructType([T.StructField("id", T.LongType()), T.StructField("region_code", T.StringType())])
+    regions = ["007", "1.5", "eu/west", None]
+    rows = spark.createDataFrame(list(enumerate(regions)), schema)
+    root = new_run_dir(spark, "routed")
+    wh = Warehouse(spark, f"{root}/wh", prefix=f"t{uuid.uuid4().hex[:6]}_")
+    sink.write_table(wh, "p:ingest.accounts", spark.createDataFrame([(99, "old")], schema))
+    for _ in range(2):
+        counts = sink.write_routed(wh, rows, "p:ingest.accounts", "{region_code}", "t{region_code}", schema, f"{root}/routed")
+        assert sorted(r.rows for r in counts.collect()) == [1, 1, 1, 1]
+    assert sorted(r.id for r in wh.read("p:ingest.accounts").collect()) == [3, 3, 99]
+    for i, region in enumerate(regions[:3]):
+        assert [r.id for r in wh.read(TableRef("p", region, f"t{region}")).collect()] == [i, i]
+
+
+def test_deeply_nested_records_are_listed(spark):
+    import json
+
+    from sluice.operators.declared_schema import declared_fields
+
+    field = {"name": "f6", "type": "STRING", "mode": "NULLABLE"}
+    for level in range(5, 0, -1):
+        field = {"name": f"f{level}", "type": "RECORD", "mode": "NULLABLE", "fields": [field]}
+    table = spark.createDataFrame([("p:d.t", json.dumps([field]))], "table_spec string, schema_json string")
+    found = declared_fields(table).collect()
+    assert [r.error for r in found] == [None] * 6
+    assert max(r.path for r in found) == "f1.f2.f3.f4.f5.f6"
+
+
+def test_only_a_lone_object_is_an_error_log_entry(spark):
+    from sluice.functions.jsontext import with_exact_object
+
+    # Deliberately broken lines, made up for the test.
+    lines = ['{"a":1}', ' {"a":1} ', '{"a":1}]', '{"a":1}] junk', '{"a":1},{"b":2}', '{"a":1}} ', "[1]"]
+    table = spark.createDataFrame([(i, x) for i, x in enumerate(lines)], "i int, line string")
+    from pyspark.sql import functions as F
+
+    found = with_exact_object(table, F.col("line"), "entry").where(F.col("entry").isNotNull()).select("i").collect()
+    assert sorted(r.i for r in found) == [0, 1]
