@@ -22,13 +22,14 @@ def dedupe_messages(messages: DataFrame) -> DataFrame:
     return messages.dropDuplicates(list(MESSAGE_KEY))
 
 
-def dedupe_message_stream(messages: DataFrame, lateness: str = "3 days", time_column: str = "publish_time") -> DataFrame:
-    """Streaming de-duplication; state is kept for copies arriving within ``lateness``.
+def dedupe_message_stream(messages: DataFrame, remember: str = "3 days") -> DataFrame:
+    """Streaming de-duplication: a message id is forgotten the time ``remember`` after it arrived.
 
-    Copies arriving later than the watermark allows are delivered again: the
-    state must stay bounded on an unbounded stream.
+    Time counts from arrival, so no message is dropped for an old publish time, and
+    the state stays bounded.  A copy that arrives later is delivered again.
     """
-    return messages.withWatermark(time_column, lateness).dropDuplicatesWithinWatermark(list(MESSAGE_KEY))
+    arrived = messages.withColumn("_arrived", F.current_timestamp()).withWatermark("_arrived", remember)
+    return arrived.dropDuplicatesWithinWatermark(list(MESSAGE_KEY)).drop("_arrived")
 
 
 def count_copies(rows: DataFrame, copies_column: str = "copies") -> DataFrame:

@@ -153,6 +153,17 @@ def ingest_outcome_summary(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def outcomes_by_origin(spark: SparkSession, folder: str) -> DataFrame:
+    """Messages per topic, ``origin`` attribute and outcome, to find producers whose payloads are refused."""
+    checked = checked_feed(Inputs(spark, folder))
+    origin = F.try_element_at("original_attributes", F.lit("origin"))
+    return (
+        checked.select("topic", origin.alias("origin"), env.outcome(checked).alias("outcome"))
+        .groupBy("topic", "origin", "outcome")
+        .agg(F.count(F.lit(1)).alias("messages"))
+    )
+
+
 def declared_schema_fields(spark: SparkSession, folder: str) -> DataFrame:
     """Every field of every declared schema with its Spark type; unreadable schemas flagged."""
     return declared_fields(Inputs(spark, folder).schemas)

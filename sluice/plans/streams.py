@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import uuid
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,6 +20,7 @@ from sluice.operators import deadletter as dl
 from sluice.operators import envelope as env
 from sluice.operators.deadletter import DEADLETTER_COLUMNS
 from sluice.operators.declared_schema import DeclaredSchema
+from sluice.operators.dedupe import dedupe_message_stream
 from sluice.plans import feed
 from sluice.plans.inputs import ACCOUNTS_TOPIC_SUFFIX, Inputs
 from sluice.plans.jobs import validate_jobs
@@ -37,14 +39,16 @@ from sluice.sinks.tables import (
 )
 from sluice.sinks.topics import publish_payloads
 from sluice.sources.messages import (
+    DEFAULT_FILES_PER_TRIGGER,
     publish,
     read_topic_batch,
     subscription_stream,
     topic_folder,
     topic_stream,
 )
-from sluice.sources.tables import Warehouse, parse_table_spec
+from sluice.sources.tables import TableRef, Warehouse, parse_table_spec
 from sluice.streaming.ingest import (
+    MAIN,
     IngestTarget,
     checked_batch,
     deadletter_rows,
@@ -63,6 +67,8 @@ NOTES_JOB = "notes-backfill"
 ROUTED_JOB = "accounts-routed"
 READINGS_START = "2026-03-05 00:00:00"
 FEED_START = "2026-03-02 00:00:00"
+# The load that holds a table's rows from before a job.
+STAGED = "staged"
 
 
 # What the live job's subscription receives, as plain SQL over the feed.
@@ -144,20 +150,16 @@ def publish_feed(run: Run, topic: str) -> str:
     return folder
 
 
-def stage_accounts(run: Run) -> list[str]:
-    """Make the accounts table hold ``account_rows``; returns the files that hold them."""
+def stage_accounts(run: Run) -> None:
+    """Make the accounts table hold ``account_rows``, as a load of their own."""
     schema = run.inputs.schema(ACCOUNTS_TABLE).struct_type()
     run.warehouse.create(ACCOUNTS_TABLE, schema)
-    run.warehouse.insert(ACCOUNTS_TABLE, run.inputs.accounts)
-    return run.warehouse.read(ACCOUNTS_TABLE).inputFiles()
+    run.warehouse.insert(ACCOUNTS_TABLE, run.inputs.accounts, load=STAGED)
 
 
-def appended_rows(run: Run, table: str, staged_files: list[str]) -> DataFrame:
-    """Rows of ``table`` outside the files that held its earlier contents."""
-    rows = run.warehouse.read(table)
-    if not staged_files:
-        return rows
-    return rows.where(~F.input_file_name().isin(staged_files))
+def appended_accounts(run: Run) -> DataFrame:
+    """Rows of the accounts table that came after ``account_rows``."""
+    return run.warehouse.read(ACCOUNTS_TABLE, besides=STAGED)
 
 
 def target_of(run: Run, job_name: str, **overrides) -> IngestTarget:
@@ -225,10 +227,19 @@ def read_topic(spark: SparkSession, folder: str) -> DataFrame:
 # -- streaming ingest ------------------------------------------------------------
 
 
-def _live_ingest(run: Run, with_deadletters: bool, after_output=None, checkpoint: str | None = None):
+def _live_ingest(
+    run: Run,
+    with_deadletters: bool,
+    after_output=None,
+    checkpoint: str | None = None,
+    files_per_trigger: int = DEFAULT_FILES_PER_TRIGGER,
+    remember: str | None = None,
+):
     topic = run.inputs.job(LIVE_JOB)["input_topic"]
     folder = run.topic(topic)
-    stream = subscription_stream(run.spark, folder, topic)
+    stream = subscription_stream(run.spark, folder, topic, files_per_trigger)
+    if remember is not None:
+        stream = dedupe_message_stream(stream, remember)
     target = target_of(run, LIVE_JOB)
     return start_ingest(
         stream,
@@ -243,10 +254,10 @@ def _live_ingest(run: Run, with_deadletters: bool, after_output=None, checkpoint
 def ingest_stream(spark: SparkSession, folder: str) -> DataFrame:
     """The live accounts job without dead letters: the rows it appends to the existing table."""
     run = new_run(spark, folder)
-    staged = stage_accounts(run)
+    stage_accounts(run)
     publish_feed(run, run.inputs.job(LIVE_JOB)["input_topic"])
     _run_to_end(_live_ingest(run, with_deadletters=False))
-    return appended_rows(run, ACCOUNTS_TABLE, staged)
+    return appended_accounts(run)
 
 
 def ingest_with_deadletter(spark: SparkSession, folder: str) -> DataFrame:
@@ -259,39 +270,57 @@ def ingest_with_deadletter(spark: SparkSession, folder: str) -> DataFrame:
     return run.warehouse.read(table).select(*DEADLETTER_COLUMNS)
 
 
+def ingest_dedupe_stream(spark: SparkSession, folder: str, remember: str = "3 days") -> DataFrame:
+    """The live accounts job with redelivered copies removed first: the rows it appends.
+
+    A message id is remembered for the time ``remember`` after it arrived.
+    """
+    run = new_run(spark, folder)
+    stage_accounts(run)
+    publish_feed(run, run.inputs.job(LIVE_JOB)["input_topic"])
+    _run_to_end(_live_ingest(run, with_deadletters=True, remember=remember))
+    return appended_accounts(run)
+
+
 def ingest_batch_with_deadletter(spark: SparkSession, folder: str) -> DataFrame:
     """The same ingest over the message table as one bounded batch: rows appended."""
     run = new_run(spark, folder)
-    staged = stage_accounts(run)
+    stage_accounts(run)
     topic = run.inputs.job(LIVE_JOB)["input_topic"]
     ingest_batch(run.inputs.topic_messages(topic), run.warehouse, target_of(run, LIVE_JOB))
-    return appended_rows(run, ACCOUNTS_TABLE, staged)
+    return appended_accounts(run)
+
 
+class _Stopped(RuntimeError):
+    """Raised by the restart drill to stop a job before its batch is complete."""
 
-class _StopBetweenWrites(RuntimeError):
-    """Raised by the restart drill to stop a job between its two outputs."""
 
+def ingest_restart_resume(spark: SparkSession, folder: str, stop_after: str = MAIN) -> DataFrame:
+    """Stop the live job in its second batch, after the write of ``stop_after``, restart it, count both tables.
 
-def ingest_restart_resume(spark: SparkSession, folder: str) -> DataFrame:
-    """Stop the live job between its main and dead-letter writes, restart, count both tables."""
+    The feed arrives in two parts, one batch each at least.
+    """
     run = new_run(spark, folder)
-    staged = stage_accounts(run)
-    publish_feed(run, run.inputs.job(LIVE_JOB)["input_topic"])
+    stage_accounts(run)
+    topic = run.inputs.job(LIVE_JOB)["input_topic"]
+    messages = run.inputs.topic_messages(topic)
+    early = F.pmod(F.xxhash64("message_id"), F.lit(2)) == 0
+    for part in (early, ~early):
+        publish(messages.where(part), run.topic(topic))
     checkpoint = run.path("checkpoints/accounts-live")
 
-    def stop_after_first_main(batch_id: int, output: str) -> None:
-        if batch_id == 1 and output == "main":
-            raise _StopBetweenWrites("stopped between writes")
+    def stop_in_second(batch_id: int, output: str) -> None:
+        if batch_id == 1 and output == stop_after:
+            raise _Stopped("stopped before the batch was complete")
 
-    first = _live_ingest(run, True, stop_after_first_main, checkpoint)
+    first = _live_ingest(run, True, stop_in_second, checkpoint, files_per_trigger=1)
     try:
         first.awaitTermination()
     except StreamingQueryException as stopped:
-        if "stopped between writes" not in str(stopped):
+        if "stopped before the batch was complete" not in str(stopped):
             raise
-    second = _live_ingest(run, True, None, checkpoint)
-    _run_to_end(second)
-    main = appended_rows(run, ACCOUNTS_TABLE, staged).count()
+    _run_to_end(_live_ingest(run, True, None, checkpoint))
+    main = appended_accounts(run).count()
     errors = run.warehouse.read(resolve_deadletter_table(None, ACCOUNTS_TABLE)).count()
     return spark.createDataFrame([("main", main), ("deadletter", errors)], "target string, rows bigint")
 
@@ -383,6 +412,37 @@ def write_routed(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def routed_table_contents(spark: SparkSession, folder: str) -> DataFrame:
+    """All rows of all tables of the routed accounts job, each with its dataset and table name.
+
+    The default table holds ``account_rows`` before the run.  Fails if a table holds
+    another number of new rows than were routed to it.
+    """
+    run = new_run(spark, folder)
+    stage_accounts(run)
+    job = run.inputs.job(ROUTED_JOB)
+    _, rows = _routed_rows(run)
+    default = parse_table_spec(job["output_table_spec"])
+    schema = run.inputs.schema(job["output_table_spec"]).struct_type()
+    routes = write_routed_rows(
+        run.warehouse, rows, job["output_table_spec"], job["dataset_template"], job["table_template"], schema,
+        run.path("routed"),
+    ).collect()
+    tables = {(default.dataset, default.table): 0} | {(r["dataset"], r["table_name"]): r["rows"] for r in routes}
+    contents, added = [], []
+    for dataset, table in tables:
+        ref = TableRef(default.project, dataset, table)
+        names = [F.lit(dataset).alias("dataset"), F.lit(table).alias("table_name")]
+        contents.append(run.warehouse.read(ref).select(*names, "*"))
+        added.append(run.warehouse.read(ref, besides=STAGED).select(*names))
+    found = reduce(DataFrame.unionByName, added).groupBy("dataset", "table_name").count().collect()
+    counted = {(r["dataset"], r["table_name"]): r["count"] for r in found}
+    wrong = [f"{d}.{t}: {counted.get((d, t), 0)} of {n}" for (d, t), n in tables.items() if counted.get((d, t), 0) != n]
+    if wrong:
+        raise RuntimeError("tables differ from the rows routed to them: " + "; ".join(wrong))
+    return reduce(DataFrame.unionByName, contents)
+
+
 def ingest_routed_with_deadletter(spark: SparkSession, folder: str) -> DataFrame:
     """The routed accounts job with dead letters: rows per target table, error table included."""
     run = new_run(spark, folder)

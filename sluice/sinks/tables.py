@@ -11,20 +11,23 @@ exists, empty         write           write           write
 exists, has rows      append          replace rows    error
 ====================  ==============  ==============  ==============
 
-Appends and replacements go through ``insertInto``, columns matched by name;
+Columns are matched by name.  A write that names its ``load`` replaces the rows
+that an earlier write of this load appended, so it can be repeated safely;
 REQUIRED columns are checked row by row before the write, since Parquet tables
 do not enforce NOT NULL.
 """
 
 from __future__ import annotations
 
+import hashlib
 import re
+import uuid
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from sluice.sources.tables import TableRef, Warehouse, aligned_columns, catalog_name, parse_table_spec
+from sluice.sources.tables import TableRef, Warehouse, aligned_columns, parse_table_spec
 
 WRITE_APPEND, WRITE_TRUNCATE, WRITE_EMPTY = "WRITE_APPEND", "WRITE_TRUNCATE", "WRITE_EMPTY"
 CREATE_IF_NEEDED, CREATE_NEVER = "CREATE_IF_NEEDED", "CREATE_NEVER"
@@ -94,6 +97,7 @@ def write_table(
     partition_by: tuple[str, ...] = (),
     required: tuple[str, ...] = (),
     describe: bool = True,
+    load: str | None = None,
 ) -> str:
     """Write ``rows`` to a table under the dispositions; returns what happened.
 
@@ -110,25 +114,18 @@ def write_table(
         if create_disposition == CREATE_NEVER:
             raise TableMissing(f"table {table_spec} does not exist and may not be created")
         warehouse.create(table_spec, schema or rows.schema, partition_by)
-        warehouse.insert(table_spec, rows)
+        warehouse.insert(table_spec, rows, load=load)
         return CREATED
     empty = warehouse.is_empty(table_spec) if describe or write_disposition == WRITE_EMPTY else False
     if write_disposition == WRITE_EMPTY and not empty:
         raise TableNotEmpty(f"table {table_spec} is not empty")
     overwrite = write_disposition == WRITE_TRUNCATE
-    warehouse.insert(table_spec, rows, overwrite=overwrite)
+    warehouse.insert(table_spec, rows, overwrite=overwrite, load=load)
     if empty:
         return WRITTEN
     return REPLACED if overwrite else APPENDED
 
 
-def append_existing(warehouse: Warehouse, table_spec: str, rows: DataFrame) -> None:
-    """Append to a table that must exist; never create it."""
-    if not warehouse.exists(table_spec):
-        raise TableMissing(f"table {table_spec} does not exist")
-    warehouse.insert(table_spec, rows)
-
-
 def with_partition_date(rows: DataFrame, partition_col: str | None, event_time: str = "event_time") -> DataFrame:
     """Add ``partition_date``: the UTC date of ``partition_col`` (default: the element time)."""
     source = partition_col if partition_col and partition_col != DEFAULT_PARTITION_COLUMN else event_time
@@ -147,6 +144,7 @@ def write_time_partitioned(
     schema: T.StructType | None = None,
     required: tuple[str, ...] = (),
     describe: bool = True,
+    load: str | None = None,
 ) -> str:
     """Write rows partitioned by UTC day when ``partition_type`` is ``'Time'``.
 
@@ -159,7 +157,9 @@ def write_time_partitioned(
         raise DispositionError(f"unknown partition type {partition_type!r}")
     if partition_type == "None":
         out = rows.drop(event_time) if event_time in rows.columns and schema is not None else rows
-        return write_table(warehouse, table_spec, out, write_disposition, create_disposition, schema, (), required, describe)
+        return write_table(
+            warehouse, table_spec, out, write_disposition, create_disposition, schema, (), required, describe, load
+        )
     dated = with_partition_date(rows, partition_col, event_time)
     if event_time in dated.columns and (schema is None or event_time not in schema.fieldNames()):
         dated = dated.drop(event_time)
@@ -167,7 +167,7 @@ def write_time_partitioned(
     table_schema = T.StructType([*base.fields, T.StructField(PARTITION_DATE, T.DateType())])
     return write_table(
         warehouse, table_spec, dated, write_disposition, create_disposition, table_schema, (PARTITION_DATE,), required,
-        describe,
+        describe, load,
     )
 
 
@@ -229,11 +229,9 @@ def route_rows(
     )
 
 
-def _catalog_name(name: Column) -> Column:
-    """The column version of ``sluice.sources.tables.catalog_name``."""
-    letters = F.regexp_extract_all(name, F.lit(r"[\s\S]"), F.lit(0))
-    spelled = F.transform(letters, lambda c: F.when(c.rlike("[A-Za-z0-9_]"), c).otherwise(F.concat(F.lit("_x"), F.hex(c), F.lit("_"))))
-    return F.lower(F.when(name.rlike("[^A-Za-z0-9_]"), F.array_join(spelled, "")).otherwise(name))
+def _route_folder(dataset: str, table: str) -> str:
+    """The name of a route's folder; ``write_routed`` derives the same from columns."""
+    return hashlib.sha256(f"{dataset}\0{table}".encode()).hexdigest()
 
 
 def write_routed(
@@ -244,17 +242,18 @@ def write_routed(
     table_template: str | None,
     schema: T.StructType,
     routed_root: str,
+    load: str | None = None,
 ) -> DataFrame:
     """Write each row to the table its templates name; returns ``(dataset, table_name, rows)`` of these rows.
 
     Rows of the default table go through the normal table write, so a table that
-    exists already receives them.  All others are put in the folder of their table
-    by one distributed write, partitioned by route (no shuffle, so a route holding
-    most rows adds no skew), and each folder is registered as a table if missing.
-    Folders carry the names the catalog accepts; names that differ only in case
-    share a table.  Only the distinct routes, never the rows, reach the driver.
+    exists already receives them.  All others are written at once, partitioned by
+    route (no shuffle, so a route holding most rows adds no skew), and each route's
+    folder becomes a load of its table, which is created if missing.  Only the
+    distinct routes, never the rows, reach the driver.
     """
     ref = parse_table_spec(default_table)
+    load = load or uuid.uuid4().hex
     routed = route_rows(rows, default_table, dataset_template, table_template)
     data = routed.select(*aligned_columns(routed, schema), "dataset", "table_name").persist()
     try:
@@ -262,14 +261,20 @@ def write_routed(
         default = (F.col("dataset") == ref.dataset) & (F.col("table_name") == ref.table)
         others = [r for r in routes if (r["dataset"], r["table_name"]) != (ref.dataset, ref.table)]
         if len(others) < len(routes):
-            write_table(warehouse, default_table, data.where(default).drop("dataset", "table_name"), schema=schema, describe=False)
+            write_table(
+                warehouse, default_table, data.where(default).drop("dataset", "table_name"), schema=schema,
+                describe=False, load=load,
+            )
         if others:
-            places = {"_dataset": _catalog_name(F.col("dataset")), "_table": _catalog_name(F.col("table_name"))}
-            named = data.where(~default).withColumns(places).drop("dataset", "table_name")
-            named.write.mode("append").partitionBy("_dataset", "_table").parquet(routed_root)
+            folder = f"{routed_root}/{uuid.uuid4().hex}"
+            route = F.sha2(F.concat_ws("\0", "dataset", "table_name"), 256)
+            named = data.where(~default).withColumn("_route", route).drop("dataset", "table_name")
+            named.write.partitionBy("_route").parquet(folder)
         for r in others:
-            path = f"{routed_root}/_dataset={catalog_name(r['dataset'])}/_table={catalog_name(r['table_name'])}"
-            warehouse.attach(TableRef(ref.project, r["dataset"], r["table_name"]), path, schema=schema)
+            table = TableRef(ref.project, r["dataset"], r["table_name"])
+            if not warehouse.exists(table):
+                warehouse.create(table, schema)
+            warehouse.place(table, load, {(): f"{folder}/_route={_route_folder(r['dataset'], r['table_name'])}"})
     finally:
         data.unpersist()
     return warehouse.spark.createDataFrame(routes, "dataset string, table_name string, rows long")

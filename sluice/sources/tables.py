@@ -6,6 +6,11 @@ warehouse; every project maps to the one catalog this ``Warehouse`` wraps.  A
 ``prefix`` keeps the tables of one environment (or one test run) apart from
 those of another.
 
+Rows arrive in loads.  Each load is written to a new folder and then becomes a
+partition of its table in one catalog step, so readers see all of it or nothing.
+Writing a load again puts the new folder in the old one's place: a batch that is
+replayed after a crash replaces its own earlier rows, and no file is removed.
+
 Reading: ``read_table`` scans a whole table, ``read_query`` runs Spark SQL; a
 query wins when both are given, and a job with neither is an error.
 """
@@ -13,12 +18,18 @@ query wins when both are given, and a job with neither is an error.
 from __future__ import annotations
 
 import re
+import uuid
 from dataclasses import dataclass
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-DECLARED_SCHEMA_PROPERTY = "sluice.declared_schema"
+# The partition column that tells a table's loads apart; ``Warehouse.read`` leaves it out.
+LOAD = "_load"
+# The folder that Spark names for a null partition value.
+NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
 @dataclass(frozen=True)
@@ -51,8 +62,11 @@ def _ident(name: str) -> str:
 
 
 def catalog_name(name: str) -> str:
-    """``name`` as the catalog accepts it: lower case, other characters than letters, digits and _ as _x<hex>_."""
-    return re.sub(r"[^A-Za-z0-9_]", lambda m: f"_x{m[0].encode().hex()}_", name).lower()
+    """``name`` as the catalog accepts it: characters other than a-z, 0-9 and _ become _x<hex>_.
+
+    Different names stay different, also those that differ only in case.
+    """
+    return re.sub(r"[^a-z0-9_]|_(?=x)", lambda m: f"_x{m[0].encode().hex()}_", name)
 
 
 class Warehouse:
@@ -86,21 +100,17 @@ class Warehouse:
         spec: str | TableRef,
         schema: T.StructType,
         partition_by: tuple[str, ...] | list[str] = (),
-        declared_json: str | None = None,
     ) -> None:
-        """Create an empty table with these columns (and partition columns)."""
+        """Create an empty table with these columns, of which ``partition_by`` split each load further."""
         ref = self.ref(spec)
         self.ensure_database(ref)
         columns = ", ".join(
-            f"{_ident(f.name)} {f.dataType.simpleString()}" for f in schema.fields
+            f"{_ident(f.name)} {f.dataType.simpleString()}" for f in [*schema.fields, T.StructField(LOAD, T.StringType())]
         )
-        parts = f" PARTITIONED BY ({', '.join(_ident(p) for p in partition_by)})" if partition_by else ""
-        props = ""
-        if declared_json is not None:
-            props = f" TBLPROPERTIES ('{DECLARED_SCHEMA_PROPERTY}' = {_sql_string(declared_json)})"
+        parts = ", ".join(_ident(p) for p in (LOAD, *partition_by))
         self.spark.sql(
-            f"CREATE TABLE {self.table_name(ref)} ({columns}) USING parquet{parts} "
-            f"LOCATION {_sql_string(self.location(ref))}{props}"
+            f"CREATE TABLE {self.table_name(ref)} ({columns}) USING parquet PARTITIONED BY ({parts}) "
+            f"LOCATION {_sql_string(self.location(ref))}"
         )
 
     def ensure_database(self, spec: str | TableRef) -> None:
@@ -109,26 +119,24 @@ class Warehouse:
             self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {_ident(database)}")
             self._databases.add(database)
 
-    def attach(self, spec: str | TableRef, path: str, fmt: str = "parquet", schema: T.StructType | None = None) -> None:
-        """Register existing files as the table ``spec`` (an external table; nothing is copied).
-
-        Giving ``schema`` spares Spark from reading file footers to infer it.
-        """
+    def attach(self, spec: str | TableRef, path: str) -> None:
+        """Register existing Parquet files as the table ``spec``, to be read only; nothing is copied."""
         ref = self.ref(spec)
         self.ensure_database(ref)
-        columns = ""
-        if schema is not None:
-            columns = " (" + ", ".join(f"{_ident(f.name)} {f.dataType.simpleString()}" for f in schema.fields) + ")"
-        self.spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {self.table_name(ref)}{columns} USING {fmt} LOCATION {_sql_string(path)}"
-        )
+        self.spark.sql(f"CREATE TABLE IF NOT EXISTS {self.table_name(ref)} USING parquet LOCATION {_sql_string(path)}")
 
-    def read(self, spec: str | TableRef) -> DataFrame:
-        """The table's current rows; the file listing is refreshed first, since
-        streaming micro-batches write through sessions of their own."""
+    def read(self, spec: str | TableRef, besides: str | None = None) -> DataFrame:
+        """The table's current rows, without those of the load ``besides``.
+
+        The file listing is refreshed first, since streaming micro-batches write
+        through sessions of their own.
+        """
         name = self.table_name(spec)
         self.spark.catalog.refreshTable(name)
-        return self.spark.read.table(name)
+        rows = self.spark.read.table(name)
+        if besides is not None:
+            rows = rows.where(F.col(LOAD) != besides)
+        return rows.drop(LOAD)
 
     def columns(self, spec: str | TableRef) -> list[str]:
         return self.read(spec).columns
@@ -136,17 +144,60 @@ class Warehouse:
     def is_empty(self, spec: str | TableRef) -> bool:
         return self.read(spec).isEmpty()
 
-    def insert(self, spec: str | TableRef, rows: DataFrame, overwrite: bool = False) -> None:
-        """Insert rows matched to the table's columns by name (missing ones as null)."""
-        columns = self.spark.read.table(self.table_name(spec)).schema
-        ordered = align_to(rows, columns)
-        ordered.write.insertInto(self.table_name(spec), overwrite=overwrite)
+    def insert(self, spec: str | TableRef, rows: DataFrame, overwrite: bool = False, load: str | None = None) -> None:
+        """Insert rows matched to the table's columns by name (missing ones as null).
+
+        Rows of the same ``load`` are replaced; without a name the load is a new one.
+        ``overwrite`` replaces all rows of the table.
+        """
+        name = self.table_name(spec)
+        load = load or uuid.uuid4().hex
+        columns = self.spark.read.table(name).schema
+        ordered = align_to(rows.withColumn(LOAD, F.lit(load)), columns)
+        if overwrite:
+            ordered.write.insertInto(name, overwrite=True)
+            return
+        split_by = [c.name for c in self.spark.catalog.listColumns(name) if c.isPartition and c.name != LOAD]
+        folder = f"{self.location(spec)}/_loads/{uuid.uuid4().hex}"
+        data = ordered.drop(LOAD)
+        if not split_by:
+            data.write.parquet(folder)
+            self.place(spec, load, {(): folder})
+            return
+        data.write.partitionBy(*split_by).parquet(folder)
+        self.place(spec, load, _partition_folders(self.spark, folder, split_by))
+
+    def place(self, spec: str | TableRef, load: str, folders: dict[tuple[tuple[str, str | None], ...], str]) -> None:
+        """Make written folders, by their other partition values, the table's rows of ``load``."""
+        if not folders:
+            return
+        name = self.table_name(spec)
+        parts = {
+            "PARTITION (" + ", ".join(f"{_ident(c)} = {_sql_value(v)}" for c, v in ((LOAD, load), *values)) + ")": folder
+            for values, folder in folders.items()
+        }
+        # The tables are external: dropping a partition only forgets it.
+        self.spark.sql(f"ALTER TABLE {name} DROP IF EXISTS {', '.join(parts)}")
+        self.spark.sql(f"ALTER TABLE {name} ADD " + " ".join(f"{p} LOCATION {_sql_string(f)}" for p, f in parts.items()))
+
+
+def _partition_folders(spark: SparkSession, folder: str, columns: list[str]) -> dict[tuple[tuple[str, str | None], ...], str]:
+    """The partition folders just written under ``folder``, by their values.
+
+    Only partition values such as days reach the driver, never rows.
+    """
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder + "/*=*" * len(columns))
+    found = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(path)
+    out = {}
+    for status in found:
+        written = status.getPath().toString()
+        pairs = [unquote(part).split("=", 1) for part in written.split("/")[-len(columns):]]
+        out[tuple((c, None if v == NULL_PARTITION else v) for c, v in pairs)] = written
+    return out
 
 
 def aligned_columns(rows: DataFrame, schema: T.StructType) -> list:
     """Columns of ``schema`` in order, taken from ``rows`` by name (case-insensitive)."""
-    from pyspark.sql import functions as F
-
     by_lower = {c.lower(): c for c in rows.columns}
     cols = []
     for field in schema.fields:
@@ -161,6 +212,10 @@ def align_to(rows: DataFrame, schema: T.StructType) -> DataFrame:
     return rows.select(*aligned_columns(rows, schema))
 
 
+def _sql_value(value: str | None) -> str:
+    return "NULL" if value is None else _sql_string(value)
+
+
 def _sql_string(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 

@@ -8,12 +8,9 @@ is persisted), then:
    attributes), refusals become string dead-letter rows (re-serialized record,
    structured error), and both are appended to the one dead-letter table.
 
-Progress lives in the query's checkpoint.  Each output also keeps a commit log
-(one marker file per batch and output under the checkpoint): a batch replayed
-after a restart skips the outputs it already committed, so a crash between the
-main and the dead-letter write neither loses nor doubles rows.  The remaining
-window is a crash after an output's write commits but before its log entry;
-table formats with transactional appends (idempotent by batch id) close it.
+Progress lives in the query's checkpoint.  Each micro-batch is one load of its
+tables, named for the query and the batch: a batch replayed after a crash, at
+whatever point it stopped, replaces the rows it wrote before.
 """
 
 from __future__ import annotations
@@ -39,6 +36,7 @@ from sluice.sinks.tables import (
     TableNotEmpty,
     check_dispositions,
     resolve_deadletter_table,
+    write_routed,
     write_time_partitioned,
 )
 from sluice.sources.tables import Warehouse
@@ -83,35 +81,15 @@ def deadletter_rows(checked: DataFrame) -> DataFrame:
     return env.union_failures(parse_failures, insert_failures)
 
 
-class CommitLog:
-    """Outputs each batch has committed: one empty marker file per (batch, output).
+def query_id(spark: SparkSession, checkpoint: str) -> str:
+    """The id that a streaming query keeps across restarts, from its checkpoint."""
+    return spark.read.schema("id string").json(f"{checkpoint.rstrip('/')}/metadata").first()["id"]
 
-    Markers live under the query's checkpoint and go through the Hadoop file
-    system of the session, so they work on the same shared storage as the
-    checkpoint itself and cost no Spark job.
-    """
-
-    def __init__(self, spark: SparkSession, path: str):
-        jvm = spark.sparkContext._jvm
-        self._path_class = jvm.org.apache.hadoop.fs.Path
-        self._root = self._path_class(path)
-        self._fs = self._root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-
-    def _marker(self, batch_id: int, output: str):
-        return self._path_class(self._root, f"{batch_id}.{output}")
-
-    def committed(self, batch_id: int, output: str) -> bool:
-        return bool(self._fs.exists(self._marker(batch_id, output)))
 
-    def commit(self, batch_id: int, output: str) -> None:
-        self._fs.create(self._marker(batch_id, output), True).close()
-
-
-def write_main(warehouse: Warehouse, target: IngestTarget, rows: DataFrame) -> None:
+def write_main(warehouse: Warehouse, target: IngestTarget, rows: DataFrame, load: str | None = None) -> None:
+    """Write typed rows to the job's table, or to the tables that its templates name."""
     required = tuple(f.name for f in target.schema.fields if f.required)
     if target.dataset_template and target.table_template:
-        from sluice.sinks.tables import write_routed
-
         write_routed(
             warehouse,
             rows.drop("event_time"),
@@ -120,6 +98,7 @@ def write_main(warehouse: Warehouse, target: IngestTarget, rows: DataFrame) -> N
             target.table_template,
             target.schema.struct_type(),
             target.routed_root,
+            load,
         )
         return
     write_time_partitioned(
@@ -133,13 +112,14 @@ def write_main(warehouse: Warehouse, target: IngestTarget, rows: DataFrame) -> N
         schema=target.schema.struct_type(),
         required=required,
         describe=False,
+        load=load,
     )
 
 
 def batch_writer(
     warehouse: Warehouse,
     target: IngestTarget,
-    commit_log: CommitLog | None,
+    checkpoint: str | None,
     with_deadletters: bool = True,
     after_output: Callable[[int, str], None] | None = None,
     prechecked: bool = False,
@@ -148,27 +128,23 @@ def batch_writer(
 
     With ``prechecked`` the batches arrive already parsed and checked (the
     streaming plan does it, analyzed once when the query starts); otherwise
-    each batch is parsed and checked here.  ``after_output(batch_id, output)``
-    runs after each committed output; drills use it to stop a job between its
-    two writes.
+    each batch is parsed and checked here.  ``checkpoint`` is the query's; a
+    single bounded batch has none.  ``after_output(batch_id, output)`` runs after
+    each written output; drills use it to stop a job before the batch is complete.
     """
     check = RecordCheck.for_schema(target.schema)
     deadletter_table = resolve_deadletter_table(target.deadletter_table, target.output_table)
 
     def write(batch: DataFrame, batch_id: int) -> None:
+        load = f"{query_id(batch.sparkSession, checkpoint)}-{batch_id}" if checkpoint else None
         checked = (batch if prechecked else checked_batch(batch, check)).persist()
         try:
-            outputs = [(MAIN, lambda: write_main(warehouse, target, main_rows(checked, keep_time=True)))]
+            outputs = [(MAIN, lambda: write_main(warehouse, target, main_rows(checked, keep_time=True), load))]
             if with_deadletters:
-                outputs.append(
-                    (DEADLETTER, lambda: append_deadletters(warehouse, deadletter_table, deadletter_rows(checked)))
-                )
+                rejects = deadletter_rows(checked)
+                outputs.append((DEADLETTER, lambda: append_deadletters(warehouse, deadletter_table, rejects, load)))
             for name, run in outputs:
-                if commit_log is not None and commit_log.committed(batch_id, name):
-                    continue
                 run()
-                if commit_log is not None:
-                    commit_log.commit(batch_id, name)
                 if after_output is not None:
                     after_output(batch_id, name)
         finally:
@@ -227,11 +203,10 @@ def start_ingest(
     """
     prepare_target(warehouse, target)
     target = apply_write_disposition_once(warehouse, target, messages.sparkSession, checkpoint)
-    log = CommitLog(messages.sparkSession, f"{checkpoint}/_sink_commits")
     # Parse and check inside the streaming plan: built and analyzed once, run per batch.
     checked = checked_batch(messages, RecordCheck.for_schema(target.schema))
     writer = checked.writeStream.foreachBatch(
-        batch_writer(warehouse, target, log, with_deadletters, after_output, prechecked=True)
+        batch_writer(warehouse, target, checkpoint, with_deadletters, after_output, prechecked=True)
     ).option("checkpointLocation", checkpoint)
     if processing_time is not None:
         writer = writer.trigger(processingTime=processing_time)

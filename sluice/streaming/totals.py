@@ -10,15 +10,18 @@ table for that batch.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from sluice.operators import envelope as env
 from sluice.operators.schema_check import RecordCheck
 
+TOTALS_SCHEMA = "topic string, outcome string, messages long"
+
 
 def outcome_counts(messages: DataFrame, checks: Mapping[str, RecordCheck]) -> DataFrame:
     """Messages per topic and outcome (parse_error, refusal reason, or inserted)."""
@@ -39,21 +42,14 @@ def start_outcome_totals(
 ) -> StreamingQuery:
     """Keep running totals under ``output``; returns without waiting.
 
-    Each micro-batch writes the complete totals once, into ``batch_id=<n>``
-    under ``output``; a replayed batch finds its folder and writes nothing.
-    Nothing is ever overwritten or removed.  ``latest_totals`` reads the
-    newest batch.
+    Each micro-batch writes the complete totals into a new folder under
+    ``output``.  A write that a crash cuts short leaves a folder without Spark's
+    success marker, which ``latest_totals`` passes over; the replayed batch writes
+    another.  Nothing is ever overwritten or removed.
     """
-    spark = messages.sparkSession
-    jvm = spark.sparkContext._jvm
-    root = jvm.org.apache.hadoop.fs.Path(output)
-    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
     def write(totals: DataFrame, batch_id: int) -> None:
-        folder = f"{output.rstrip('/')}/batch_id={batch_id}"
-        if fs.exists(jvm.org.apache.hadoop.fs.Path(folder)):
-            return
-        totals.write.mode("errorifexists").parquet(folder)
+        totals.write.parquet(f"{output.rstrip('/')}/batch_id={batch_id}/{uuid.uuid4().hex}")
 
     writer = (
         outcome_counts(messages, checks)
@@ -66,8 +62,12 @@ def start_outcome_totals(
     return writer.start()
 
 
-def latest_totals(spark, output: str) -> DataFrame:
-    """The totals written by the newest micro-batch under ``output``."""
-    written = spark.read.parquet(output)
-    newest = written.agg(F.max("batch_id").alias("batch_id"))
-    return written.join(newest, "batch_id").drop("batch_id")
+def latest_totals(spark: SparkSession, output: str) -> DataFrame:
+    """The totals of the newest micro-batch that was written completely under ``output``."""
+    marks = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{output.rstrip('/')}/batch_id=*/*/_SUCCESS")
+    found = marks.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(marks)
+    complete = [status.getPath().getParent() for status in found]
+    if not complete:
+        return spark.createDataFrame([], TOTALS_SCHEMA)
+    newest = max(complete, key=lambda folder: int(folder.getParent().getName().removeprefix("batch_id=")))
+    return spark.read.schema(TOTALS_SCHEMA).parquet(newest.toString())

@@ -16,9 +16,44 @@ def test_stream_equals_batch(spark, small_tables):
 
 
 def test_restart_loses_and_repeats_nothing(spark, small_tables):
-    resumed = {r.target: r.rows for r in streams.ingest_restart_resume(spark, small_tables).collect()}
-    assert resumed["main"] == streams.ingest_stream(spark, small_tables).count()
-    assert resumed["deadletter"] == streams.ingest_with_deadletter(spark, small_tables).count()
+    whole = {
+        "main": streams.ingest_stream(spark, small_tables).count(),
+        "deadletter": streams.ingest_with_deadletter(spark, small_tables).count(),
+    }
+    for output in whole:
+        resumed = streams.ingest_restart_resume(spark, small_tables, stop_after=output).collect()
+        assert {r.target: r.rows for r in resumed} == whole
+
+
+def test_stream_without_copies_loads_each_message_once(spark, small_tables):
+    from sluice.operators.dedupe import dedupe_messages
+    from sluice.plans.inputs import Inputs
+    from sluice.streaming.ingest import checked_batch, main_rows
+
+    inputs = Inputs(spark, small_tables)
+    once = dedupe_messages(inputs.topic_messages(inputs.job(streams.LIVE_JOB)["input_topic"]))
+    fitting = main_rows(checked_batch(once, inputs.check(streams.ACCOUNTS_TABLE)))
+    assert _bag(streams.ingest_dedupe_stream(spark, small_tables)) == _bag(fitting)
+
+
+def test_totals_pass_over_a_write_cut_short(spark):
+    from sluice.session import new_run_dir
+    from sluice.streaming.totals import TOTALS_SCHEMA, latest_totals
+
+    out = new_run_dir(spark, "totals")
+    assert latest_totals(spark, out).count() == 0
+    for batch, n in ((9, 1), (10, 2)):
+        spark.createDataFrame([("t", "inserted", n)], TOTALS_SCHEMA).write.parquet(f"{out}/batch_id={batch}/first")
+    # A batch whose write never finished: files without Spark's success marker.
+    unfinished = spark.createDataFrame([("t", "inserted", 3)], TOTALS_SCHEMA).write
+    unfinished.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(f"{out}/batch_id=11/first")
+    assert [r.messages for r in latest_totals(spark, out).collect()] == [2]
+
+
+def test_routed_tables_hold_all_rows(spark, small_tables):
+    contents = streams.routed_table_contents(spark, small_tables)
+    staged = spark.read.parquet(f"{small_tables}/account_rows.parquet").count()
+    assert contents.count() == staged + streams.ingest_stream(spark, small_tables).count()
 
 
 def test_main_plus_deadletters_cover_the_topic(spark, small_tables):

@@ -79,19 +79,38 @@ def test_routed_write_keeps_odd_names_and_existing_rows(spark):
     from sluice.sources.tables import TableRef
 
     schema = T.StructType([T.StructField("id", T.LongType()), T.StructField("region_code", T.StringType())])
-    regions = ["007", "1.5", "eu/west", None]
+    regions = ["007", "1.5", "eu/west", "r01", "R01", None]
     rows = spark.createDataFrame(list(enumerate(regions)), schema)
     root = new_run_dir(spark, "routed")
     wh = Warehouse(spark, f"{root}/wh", prefix=f"t{uuid.uuid4().hex[:6]}_")
     sink.write_table(wh, "p:ingest.accounts", spark.createDataFrame([(99, "old")], schema))
     for _ in range(2):
         counts = sink.write_routed(wh, rows, "p:ingest.accounts", "{region_code}", "t{region_code}", schema, f"{root}/routed")
-        assert sorted(r.rows for r in counts.collect()) == [1, 1, 1, 1]
-    assert sorted(r.id for r in wh.read("p:ingest.accounts").collect()) == [3, 3, 99]
-    for i, region in enumerate(regions[:3]):
+        assert sorted(r.rows for r in counts.collect()) == [1] * 6
+    assert sorted(r.id for r in wh.read("p:ingest.accounts").collect()) == [5, 5, 99]
+    for i, region in enumerate(regions[:5]):
         assert [r.id for r in wh.read(TableRef("p", region, f"t{region}")).collect()] == [i, i]
 
 
+def test_repeated_load_replaces_its_own_rows(spark):
+    import datetime as dt
+
+    from pyspark.sql import types as T
+
+    schema = T.StructType([T.StructField("id", T.LongType()), T.StructField("day", T.DateType())])
+    days = [dt.date(2026, 3, 5), None, dt.date(2026, 3, 6)]
+    rows = spark.createDataFrame(list(enumerate(days)), schema)
+    wh = Warehouse(spark, new_run_dir(spark, "loads"), prefix=f"t{uuid.uuid4().hex[:6]}_")
+    for table, split_by in (("p:d.plain", ()), ("p:d.daily", ("day",))):
+        wh.create(table, schema, split_by)
+        for load in ("a", "b", "b", "a"):
+            wh.insert(table, rows, load=load)
+        assert sorted((r.id, r.day) for r in wh.read(table, besides="a").collect()) == list(enumerate(days))
+        assert wh.read(table).count() == 6
+        wh.insert(table, rows.limit(1), overwrite=True)
+        assert [r.id for r in wh.read(table).collect()] == [0]
+
+
 def test_deeply_nested_records_are_listed(spark):
     import json
 
