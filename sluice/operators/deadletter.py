@@ -18,7 +18,7 @@ Dead letters always hold the *original* value, never the current payload.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -42,6 +42,7 @@ DEADLETTER_SCHEMA = T.StructType(
 DEADLETTER_COLUMNS = tuple(f.name for f in DEADLETTER_SCHEMA.fields)
 
 # Attribute keys of a dead-letter message.
+FAILED_MESSAGES = "total-failed-messages"
 TIMESTAMP_ATTRIBUTE = "timestamp"
 ERROR_ATTRIBUTE = "errorMessage"
 
@@ -83,12 +84,13 @@ def string_deadletter_rows(envelopes: DataFrame) -> DataFrame:
     )
 
 
-def deadletter_messages(envelopes: DataFrame) -> DataFrame:
+def deadletter_messages(envelopes: DataFrame, observation: Observation | None = None) -> DataFrame:
     """Failed string envelopes as messages for a dead-letter topic.
 
     ``payload`` is the UTF-8 of the original; attributes carry ``timestamp``
     (UTC, ``yyyy-MM-dd HH:mm:ss.SSSSSS`` of the millisecond time) and, when
-    there is one, ``errorMessage``.  The stack trace is dropped.
+    there is one, ``errorMessage``.  The stack trace is dropped.  Spark counts the
+    messages as they are made, as the observed metric ``total-failed-messages``.
     """
     attrs = F.map_filter(
         F.create_map(
@@ -102,7 +104,7 @@ def deadletter_messages(envelopes: DataFrame) -> DataFrame:
     return envelopes.select(
         utf8_bytes(F.col("original")).alias("payload"),
         attrs.alias("attributes"),
-    )
+    ).observe(observation or "deadletter-messages", F.count(F.lit(1)).alias(FAILED_MESSAGES))
 
 
 def insert_error_json(reason: Column, location: Column, message: Column | None = None) -> Column:

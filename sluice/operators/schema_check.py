@@ -53,7 +53,6 @@ REASONS = (DUPLICATE_FIELD, UNKNOWN_FIELD, MISSING_REQUIRED, TYPE_MISMATCH)
 # Text patterns a string value must match for the typed field kinds.
 INTEGER_TEXT = r"^-?[0-9]+\z"
 NUMBER_TEXT = r"^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)([eE][+-]?[0-9]+)?\z"
-DECIMAL_TEXT = r"^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)\z"
 BASE64_TEXT = r"^([A-Za-z0-9+/]{4})*([A-Za-z0-9+/]{2}==|[A-Za-z0-9+/]{3}=)?\z"
 DATE_TEXT = r"[0-9]{4}-[0-9]{2}-[0-9]{2}"
 TIME_TEXT = r"([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]([.][0-9]{1,6})?"
@@ -90,10 +89,15 @@ def _null_str() -> Column:
 
 
 def _numeric_digits_fit(text: Column) -> Column:
-    """Plain decimal text has at most 29 integer and 9 fraction digits (zeros trimmed)."""
-    integer = F.regexp_extract(text, r"^[+-]?0*([0-9]*)", 1)
-    fraction = F.regexp_extract(text, r"[.]([0-9]*?)0*$", 1)
-    return (F.length(integer) <= NUMERIC_INTEGER_DIGITS) & (F.length(fraction) <= NUMERIC_FRACTION_DIGITS)
+    """The number in ``text`` has at most 29 integer and 9 fraction digits (outer zeros not counted)."""
+    mantissa = F.regexp_extract(text, r"^[+-]?([0-9]*[.]?[0-9]*)", 1)
+    exponent = F.coalesce(F.regexp_extract(text, r"[eE]([+-]?[0-9]+)$", 1).try_cast("int"), F.lit(0))
+    digits = F.regexp_replace(mantissa, "[.]", "")
+    zeros = F.length(F.regexp_extract(digits, "(0*)$", 1))
+    significant = F.length(F.regexp_extract(digits, "^0*([0-9]*)$", 1))
+    places = F.length(F.regexp_extract(mantissa, "[.]([0-9]*)$", 1)).cast("long") - exponent
+    fits = (significant - places <= NUMERIC_INTEGER_DIGITS) & (places - zeros <= NUMERIC_FRACTION_DIGITS)
+    return (significant == 0) | fits
 
 
 def scalar_fits(type_name: str, kind: Column, text: Column) -> Column:
@@ -106,9 +110,8 @@ def scalar_fits(type_name: str, kind: Column, text: Column) -> Column:
     if type_name == "FLOAT":
         return kind.isin(*NUMBER_KINDS) | (is_string & text.rlike(NUMBER_TEXT))
     if type_name == "NUMERIC":
-        plain = (kind == F.lit(DECIMAL)) | (is_string & text.rlike(DECIMAL_TEXT))
-        floating = (kind == F.lit(DOUBLE)) & text.try_cast("decimal(38,9)").isNotNull()
-        return (kind == F.lit(INTEGER)) | (plain & _numeric_digits_fit(text)) | floating
+        number = kind.isin(*NUMBER_KINDS) | (is_string & text.rlike(NUMBER_TEXT))
+        return number & _numeric_digits_fit(text) & text.try_cast("decimal(38,9)").isNotNull()
     if type_name == "BOOLEAN":
         return (kind == F.lit(BOOLEAN)) | (is_string & F.lower(text).isin("true", "false"))
     if type_name == "BYTES":

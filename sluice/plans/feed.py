@@ -134,13 +134,13 @@ def union_failures(spark: SparkSession, folder: str) -> DataFrame:
     topic = inputs.topic_named(ACCOUNTS_TOPIC_SUFFIX)
     parsed = env.messages_to_records(inputs.topic_messages(topic))
     checked = env.check_records(parsed, inputs.check(ACCOUNTS_TABLE))
-    parse_failures = checked.where(F.col("record").isNull()).select(
-        F.lit("parse").alias("source"), "message_id", "event_time", "error_message"
-    )
-    insert_failures = checked.where(F.col("record").isNotNull() & F.col("reason").isNotNull()).select(
-        F.lit("insert").alias("source"), "message_id", "event_time", F.col("reason").alias("error_message")
+    unparsed = F.col("record").isNull()
+    return checked.where(unparsed | F.col("reason").isNotNull()).select(
+        F.when(unparsed, "parse").otherwise("insert").alias("source"),
+        "message_id",
+        "event_time",
+        F.when(unparsed, F.col("error_message")).otherwise(F.col("reason")).alias("error_message"),
     )
-    return env.union_failures(parse_failures, insert_failures)
 
 
 def ingest_outcome_summary(spark: SparkSession, folder: str) -> DataFrame:

@@ -28,6 +28,7 @@ class Inputs:
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = configure_session(spark)
         self.folder = folder.rstrip("/")
+        self._declared: dict[str, DeclaredSchema] = {}
 
     def table(self, name: str) -> DataFrame:
         """A service table, in the splits that Spark's file settings give it."""
@@ -58,7 +59,9 @@ class Inputs:
         return self.job_rows[name]
 
     def schema(self, table_spec: str) -> DeclaredSchema:
-        return _schema_cache(self, table_spec)
+        if table_spec not in self._declared:
+            self._declared[table_spec] = load_declared_schema(self.schemas, table_spec)
+        return self._declared[table_spec]
 
     def check(self, table_spec: str) -> RecordCheck:
         return RecordCheck.for_schema(self.schema(table_spec))
@@ -84,13 +87,3 @@ class Inputs:
 
     def topic_messages(self, topic: str) -> DataFrame:
         return self.messages.where(F.col("topic") == F.lit(topic))
-
-
-_SCHEMAS: dict[tuple[int, str, str], DeclaredSchema] = {}
-
-
-def _schema_cache(inputs: Inputs, table_spec: str) -> DeclaredSchema:
-    key = (id(inputs.spark), inputs.folder, table_spec)
-    if key not in _SCHEMAS:
-        _SCHEMAS[key] = load_declared_schema(inputs.schemas, table_spec)
-    return _SCHEMAS[key]

@@ -18,7 +18,7 @@ from pyspark.errors import StreamingQueryException
 
 from sluice.operators import deadletter as dl
 from sluice.operators import envelope as env
-from sluice.operators.deadletter import DEADLETTER_COLUMNS
+from sluice.operators.deadletter import DEADLETTER_COLUMNS, DEADLETTER_SCHEMA
 from sluice.operators.declared_schema import DeclaredSchema
 from sluice.operators.dedupe import dedupe_message_stream
 from sluice.plans import feed
@@ -581,6 +581,8 @@ def deliver_deadletters(spark: SparkSession, folder: str) -> DataFrame:
         job = run.inputs.job(name)
         target = job["output_table_spec"]
         table = resolve_deadletter_table(job.get("output_deadletter_table"), target)
+        if not run.warehouse.exists(table):
+            run.warehouse.create(table, DEADLETTER_SCHEMA)
         checked = checked_batch(run.inputs.topic_messages(job["input_topic"]), run.inputs.check(target)).persist()
         try:
             parse_rows = dl.message_deadletter_rows(checked.where(F.col("record").isNull()))

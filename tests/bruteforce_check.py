@@ -10,6 +10,7 @@ import base64
 import datetime as dt
 import json
 import re
+from decimal import Decimal
 
 WS = " \t\n\r"
 
@@ -48,9 +49,15 @@ def _valid_date(s):
 
 
 def _digits_ok(text):
-    text = text.lstrip("+-")
-    whole, _, frac = text.partition(".")
-    return len(whole.lstrip("0")) <= 29 and len(frac.rstrip("0")) <= 9
+    if not Decimal(text).is_finite():
+        return False
+    sign, digits, exponent = Decimal(text).as_tuple()
+    number = "".join(map(str, digits)).lstrip("0")
+    if not number:
+        return True
+    kept = number.rstrip("0")
+    exponent += len(number) - len(kept)
+    return len(kept) + exponent <= 29 and -exponent <= 9
 
 
 def fits(type_name, v):
@@ -64,11 +71,9 @@ def fits(type_name, v):
     if type_name == "FLOAT":
         return is_num or (is_str and re.fullmatch(r"[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?", v) is not None)
     if type_name == "NUMERIC":
-        if isinstance(v, int) and not is_bool:
-            return True
-        if isinstance(v, float):
-            return True
-        return is_str and re.fullmatch(r"[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)", v) is not None and _digits_ok(v)
+        if is_num:
+            return _digits_ok(repr(v))
+        return is_str and re.fullmatch(r"[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?", v) is not None and _digits_ok(v)
     if type_name == "BOOLEAN":
         return is_bool or (is_str and v.lower() in ("true", "false"))
     if type_name == "BYTES":

@@ -1,5 +1,6 @@
 import datetime as dt
 
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from sluice.operators import deadletter as dl
@@ -33,7 +34,9 @@ def test_string_deadletters_and_messages(spark):
     )
     rows = dl.string_deadletter_rows(env_rows).orderBy("payloadString").collect()
     assert bytes(rows[1].payloadBytes) == "é".encode() and rows[1].attributes is None
-    msgs = {bytes(r.payload): r.attributes for r in dl.deadletter_messages(env_rows).collect()}
+    counted = Observation()
+    msgs = {bytes(r.payload): r.attributes for r in dl.deadletter_messages(env_rows, counted).collect()}
+    assert counted.get == {"total-failed-messages": 2}
     assert msgs["é".encode()] == {"timestamp": "2024-01-01 00:00:07.179000", "errorMessage": "boom"}
     assert msgs[b"{}"] == {"timestamp": "2024-01-01 00:00:07.179000"}
 

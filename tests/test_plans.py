@@ -30,7 +30,6 @@ def plan_text(df):
 def test_per_row_jobs_stay_in_the_jvm_without_keyed_shuffles(spark, small_tables, job):
     plan = plan_text(job(spark, small_tables))
     assert "PythonEval" not in plan and "ArrowEval" not in plan
-    # Only the round-robin spread of small inputs may move rows.
     assert "hashpartitioning" not in plan and "rangepartitioning" not in plan
 
 
@@ -41,5 +40,5 @@ def test_per_row_jobs_stay_in_the_jvm_without_keyed_shuffles(spark, small_tables
 )
 def test_each_row_is_parsed_once(spark, small_tables, job):
     plan = plan_text(job(spark, small_tables))
-    branches = plan.count("FileScan parquet")
-    assert plan.count("parseJson(") == branches
+    assert plan.count("FileScan parquet") == 1
+    assert plan.count("parseJson(") == 1

@@ -38,6 +38,12 @@ CASES = [
     ('{"id": 1, "tags": [1, "x", null]}', "type_mismatch", "tags"),
     ('{"id": 1, "amount": "123456789012345678901234567890.5"}', "type_mismatch", "amount"),
     ('{"id": 1, "amount": "1.0000000001"}', "type_mismatch", "amount"),
+    ('{"id": 1, "amount": 1e-10}', "type_mismatch", "amount"),
+    ('{"id": 1, "amount": 1e30}', "type_mismatch", "amount"),
+    ('{"id": 1, "amount": "1e2"}', None, None),
+    ('{"id": 1, "amount": 1.5e-8}', None, None),
+    ('{"id": 1, "amount": "0.10000000000"}', None, None),
+    ('{"id": 1, "amount": -0e50}', None, None),
     ('{"id": 1, "props": {"k": "x"}}', "type_mismatch", "props.k"),
     ('{"id": 1, "props": {"zz": 1}}', "unknown_field", "props.zz"),
     ('{"id": 1, "props": "gold"}', "type_mismatch", "props"),
