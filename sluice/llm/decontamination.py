@@ -17,9 +17,9 @@ from sluice.llm.staging import Staging
 
 WINDOW = 10
 GRAM = 5
-WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
-# The same words before their letters are lowered; enough to count them.
-ANY_CASE_WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+# What lies between words, once letters are lowered, and before that.
+GAP = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+ANY_CASE_GAP = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 # Benchmark fingerprints are broadcast up to this many (16 bytes each); beyond it they are shuffled.
 BROADCAST_FINGERPRINTS = 1_000_000
@@ -30,27 +30,44 @@ def words(text: Column) -> Column:
     text = F.coalesce(text, F.lit(""))
     # lower() would also change letters beyond ASCII; it is much faster where there are none.
     lowered = F.when(F.length(text) == F.octet_length(text), F.lower(text)).otherwise(F.translate(text, UPPER, LOWER))
-    return F.regexp_extract_all(lowered, F.lit(WORD), F.lit(0))
+    return _between(lowered, GAP)
+
+
+def _between(text: Column, gap: str) -> Column:
+    """The parts of ``text`` between gaps; splitting takes one pass, collecting matches copies the text for each."""
+    return F.array_remove(F.split(text, gap), "")
 
 
 def _fingerprinted(texts: DataFrame, span: int) -> DataFrame:
     """``texts`` (with ``_words``) once per fingerprint of its windows of ``span`` words: ``_hash`` and ``_at``.
 
     Each gram is one long, its 32-bit hash above its position, so the smallest long of a window is its
-    smallest hash, at the first place that has it.
+    smallest hash, at the first place that has it.  Shorter texts have one null fingerprint, which meets
+    nothing: an inner explode or a filter would have all texts taken apart twice.
     """
     gram = min(GRAM, span)
-    width = span - gram + 1
     grams = F.transform(
         F.sequence(F.lit(0), F.size("_words") - gram),
-        lambda i: F.shiftleft(F.hash(F.slice("_words", i + 1, gram)).cast("long"), 32).bitwiseOR(i.cast("long")),
+        lambda i: F.shiftleft(F.hash(*_from("_words", i, gram)).cast("long"), 32).bitwiseOR(i.cast("long")),
     )
-    windows = F.sequence(F.lit(1), F.size("_words") - span + 1)
-    least = F.array_distinct(F.transform(windows, lambda i: F.array_min(F.slice("_grams", i, width))))
-    found = texts.where(F.size("_words") >= span).withColumn("_grams", grams).withColumn("_print", F.explode(least))
-    return found.withColumns(
-        {"_hash": F.shiftright("_print", 32).cast("int"), "_at": F.col("_print").bitwiseAND(F.lit(2**32 - 1)).cast("int")}
-    ).drop("_grams", "_print")
+    width = span - gram + 1
+    starts = F.sequence(F.lit(0), F.size("_words") - span)
+    least = F.transform(starts, lambda i: F.least(*_from("_grams", i, width)) if width > 1 else F.get("_grams", i))
+    long_enough = F.size("_words") >= span
+    return (
+        texts.withColumn("_grams", F.when(long_enough, grams))
+        .withColumn("_prints", F.when(long_enough, F.array_distinct(least)))
+        .withColumn("_print", F.explode_outer("_prints"))
+        .withColumns(
+            {"_hash": F.shiftright("_print", 32).cast("int"), "_at": F.col("_print").bitwiseAND(F.lit(2**32 - 1)).cast("int")}
+        )
+        .drop("_grams", "_prints", "_print")
+    )
+
+
+def _from(array: str, start: Column, length: int) -> list[Column]:
+    """``length`` neighbouring elements; in a function on every position this is much cheaper than a slice."""
+    return [F.get(array, start + k) for k in range(length)]
 
 
 def _windows_around(hits: DataFrame, span: int) -> DataFrame:
@@ -100,7 +117,7 @@ def find_contamination(
     )
     spanned = items.withColumn("_span", F.least(F.size("_words"), F.lit(WINDOW)))
     spans = sorted(r[0] for r in spanned.select("_span").distinct().collect())  # at most WINDOW numbers
-    count = F.regexp_count(F.coalesce(F.col(text), F.lit("")), F.lit(ANY_CASE_WORD)).cast("long")
+    count = F.size(_between(F.coalesce(F.col(text), F.lit("")), ANY_CASE_GAP)).cast("long")
     counted = docs.select(F.col(row_id).alias("_doc"), count.alias("n_words"))
     hits, owners = None, None
     for span in spans:
