@@ -15,8 +15,13 @@ from sluice.llm.staging import Staging
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents that the quality classifier, trained on all labels, finds likelier bad than good."""
+    """Drop documents that the quality classifier, trained on all labels, finds likelier bad than good.
+
+    Without labelled texts of both classes nothing tells good from bad, and every document stays.
+    """
     model = quality.train(docs, read_table(spark, folder, "labels"))
+    if model.constant:
+        return docs
     return quality.score_quality(docs, model, score="_score").where("_score >= 0.5").drop("_score")
 
 
