@@ -37,8 +37,13 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataF
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents that hold a passage of the benchmark."""
-    found = decontamination.find_contamination(docs, read_table(spark, folder, "benchmark"))
+    """Drop documents that hold a passage of the benchmark, a full window of words.
+
+    Shorter items, such as a one-word answer, also occur in texts that never saw the benchmark.
+    """
+    items = read_table(spark, folder, "benchmark")
+    passages = items.where(F.size(decontamination.words(F.col("text"))) >= decontamination.WINDOW)
+    found = decontamination.find_contamination(docs, passages)
     return docs.join(found.where("contaminated").select("doc_id"), "doc_id", "left_anti").select(*docs.columns)
 
 

@@ -20,3 +20,12 @@ def ids(frame):
 def test_without_two_classes_every_document_stays(spark, docs, tmp_path, labels):
     spark.createDataFrame(labels, "doc_id long, quality int").write.parquet(f"{tmp_path}/labels.parquet")
     assert ids(corpus_pipeline.keep_good(spark, docs, str(tmp_path))) == [1, 2, 3, 4]
+
+
+def test_short_benchmark_items_drop_nothing(spark, tmp_path):
+    passage = "one two three four five six seven eight nine ten"
+    texts = [(1, "yes, it is plain"), (2, f"Look: {passage}, yes"), (3, passage[:-4])]
+    items = [(1, "Yes"), (2, passage[:-4]), (3, passage)]
+    spark.createDataFrame(items, "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    docs = spark.createDataFrame(texts, "doc_id long, text string")
+    assert ids(corpus_pipeline.drop_contaminated(spark, docs, str(tmp_path))) == [1, 3]
