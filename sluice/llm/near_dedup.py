@@ -176,11 +176,12 @@ def _confirmed_links(sets: DataFrame, families: DataFrame, similarity: int) -> D
     members = sets.select("_doc", weight.alias("_weight")).join(families, "_doc")
     before = Window.partitionBy("_family").orderBy("_weight", "_doc").rowsBetween(Window.unboundedPreceding, 0)
     blocked = members.withColumn("_block", F.floor(F.sum("_weight").over(before) / BLOCK_SHINGLES))
-    blocks = blocked.groupBy("_family").agg(F.max("_block").alias("_last"))
+    # A set larger than a block leaves numbers without a set, so only numbers in use are paired.
+    blocks = blocked.groupBy("_family").agg(F.collect_set("_block").alias("_blocks"))
     paired = (
         blocked.select("_doc", "_family", "_block")
         .join(blocks, "_family")
-        .withColumn("_other", F.explode(F.sequence(F.lit(0).cast("long"), "_last")))
+        .withColumn("_other", F.explode("_blocks"))
         .select("_doc", "_family", "_block", F.least("_block", "_other").alias("_low"), F.greatest("_block", "_other").alias("_high"))
     )
     groups = paired.join(sets.select("_doc", "shingles"), "_doc").groupBy("_family", "_low", "_high")

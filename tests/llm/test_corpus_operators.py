@@ -68,6 +68,15 @@ def test_near_copies(table, documents):
     assert found == plain.near_copies(documents, 85)
 
 
+def test_near_copies_larger_than_a_block(spark, monkeypatch):
+    monkeypatch.setattr(near_dedup, "BLOCK_SHINGLES", 300)
+    rows = list(enumerate([prose(80, 900), altered(prose(80, 900), 1, 3), altered(prose(80, 900), 2, 150), prose(81, 900)]))
+    rows += [(4, altered(prose(80, 900), 3, 4))]
+    found = near_dedup.group_near_copies(spark.createDataFrame(rows, "doc_id long, text string"), similarity=85)
+    assert by_id(found, "n_shingles", "component_id") == plain.near_copies(rows, 85)
+    assert {r.doc_id for r in found.where("component_id = 0").collect()} == {0, 1, 4}
+
+
 def test_secrets(spark):
     # All credentials here are made up for the test.
     texts = [
