@@ -17,7 +17,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sluice.llm.samples import MAX_TRAINING_CHARS, class_sizes, fold, read_table, sample_by_class
+from sluice.llm.samples import choose_texts, fold, read_table, with_length
 
 UNDETERMINED = "und"
 LONGEST = 4
@@ -112,9 +112,9 @@ class LanguageModel:
 def train(documents: DataFrame, training: Column) -> LanguageModel:
     """Learn from a bounded sample of the rows of ``documents`` where ``training`` holds and ``lang`` is known."""
     rows = documents.where(training & F.col("lang").isNotNull()).select("doc_id", "lang", "text")
-    sizes = class_sizes(rows, "lang")
-    sample = sample_by_class(rows, "lang", "doc_id", sizes, TEXTS_PER_LANGUAGE)
-    found = sample.where(F.length("text").between(1, MAX_TRAINING_CHARS)).orderBy("doc_id").collect()
+    chosen, _ = choose_texts(with_length(rows, "lang"), "lang", TEXTS_PER_LANGUAGE)
+    # At most about TEXTS_PER_LANGUAGE ids of each language are broadcast.
+    found = rows.where("text <> ''").join(F.broadcast(chosen), ["doc_id", "lang"]).orderBy("doc_id").collect()
     return LanguageModel([r["text"] for r in found], [r["lang"] for r in found])
 
 

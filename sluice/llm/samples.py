@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-# A training row longer than this is not sampled, so a sample's size on the driver has a bound.
-MAX_TRAINING_CHARS = 20_000
+# The text that brings a class's sample to so many characters is its last, so its size on the driver has a bound.
+CHARS_PER_CLASS = 20_000_000
 _BUCKETS = 1_000_000
 
 
@@ -33,21 +33,44 @@ def sample_by_class(rows: DataFrame, label: str, row_id: str, sizes: dict, rows_
     return rows.where(F.pmod(F.xxhash64(F.lit("sample"), F.col(row_id)), F.lit(_BUCKETS)) < rate)
 
 
+def with_length(documents: DataFrame, *columns: str) -> DataFrame:
+    """``doc_id``, ``columns`` and ``_chars``, the text's length, of all texts that are not empty."""
+    return documents.where("text <> ''").select("doc_id", *columns, F.length("text").cast("long").alias("_chars"))
+
+
+def choose_texts(lengths: DataFrame, label: str, rows_per_class: int) -> tuple[DataFrame, dict]:
+    """``doc_id`` and class of a bounded sample of texts of any length, and the number of texts of each class.
+
+    ``lengths`` comes from ``with_length``.  Each class gets about ``rows_per_class`` texts, in the order of
+    a hash of their ids until they have ``CHARS_PER_CLASS`` characters, and one at least.
+    """
+    sizes = class_sizes(lengths, label)
+    sample = sample_by_class(lengths.where(F.col(label).isNotNull()), label, "doc_id", sizes, rows_per_class)
+    before = Window.partitionBy(label).orderBy(F.xxhash64("doc_id"), "doc_id").rowsBetween(Window.unboundedPreceding, -1)
+    chosen = (
+        sample.groupBy("doc_id", label)
+        .agg(F.sum("_chars").alias("_chars"))
+        .withColumn("_before", F.coalesce(F.sum("_chars").over(before), F.lit(0)))
+        .where(F.col("_before") < CHARS_PER_CLASS)
+    )
+    return chosen.select("doc_id", label), sizes
+
+
 def labelled_texts(
     documents: DataFrame, labels: DataFrame, label: str, rows_per_class: int
 ) -> tuple[list[str], list[int], dict[int, float]]:
     """A bounded sample of labelled texts on the driver: texts, labels and the weight of each class.
 
     ``labels`` holds ``doc_id`` and the 0/1 column ``label``.  A class weight is the number of
-    labelled rows that one sampled row stands for, so a model can undo the sampling of a large class.
+    labelled texts that one sampled text stands for, so a model can undo the sampling of a large class.
     """
-    sizes = class_sizes(labels, label)
+    lengths = with_length(documents).join(labels.select("doc_id", F.col(label).alias("_label")), "doc_id")
+    chosen, sizes = choose_texts(lengths, "_label", rows_per_class)
     if not sizes:
         return [], [], {}
-    chosen = sample_by_class(labels, label, "doc_id", sizes, rows_per_class).select("doc_id", F.col(label).alias("_label"))
     rows = (
         documents.select("doc_id", "text")
-        .where(F.length("text").between(1, MAX_TRAINING_CHARS))
+        .where("text <> ''")
         .join(F.broadcast(chosen), "doc_id")  # at most about rows_per_class rows for each of two classes
         .orderBy("doc_id")
         .collect()
