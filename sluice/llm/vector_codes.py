@@ -36,7 +36,7 @@ SCALE = 4096
 LARGEST = 1 << 24
 # Rows with a tree of their own, and the points of a ball that is not split.
 BLOCK_ROWS = 4096
-LEAF = 24
+LEAF = 64
 # Components that are compared with all entries at a time.
 COMPARED = 1 << 22
 # Float distances decide only if they differ by more than this share; otherwise the points are compared.
