@@ -56,6 +56,7 @@ from sluice.streaming.ingest import (
     main_rows,
     start_ingest,
 )
+from sluice.streaming.upsert import CurrentTable, start_upserts
 from sluice.streaming.totals import latest_totals, start_outcome_totals
 
 ACCOUNTS_TABLE = "lumen-data-dev:ingest.accounts"
@@ -282,6 +283,29 @@ def ingest_dedupe_stream(spark: SparkSession, folder: str, remember: str = "3 da
     return appended_accounts(run)
 
 
+def current_accounts(run: Run) -> CurrentTable:
+    """The accounts table as one current row per account, holding ``account_rows``."""
+    table = CurrentTable(run.warehouse, ACCOUNTS_TABLE, run.inputs.schema(ACCOUNTS_TABLE).struct_type(), "id")
+    table.create(run.inputs.accounts)
+    return table
+
+
+def upsert_accounts(run: Run, table: CurrentTable, after_output=None, files_per_trigger: int = DEFAULT_FILES_PER_TRIGGER):
+    """Start merging the account updates published so far; returns without waiting."""
+    topic = run.inputs.job(LIVE_JOB)["input_topic"]
+    stream = subscription_stream(run.spark, run.topic(topic), topic, files_per_trigger)
+    return start_upserts(stream, table, target_of(run, LIVE_JOB), run.path("checkpoints/accounts-current"), after_output)
+
+
+def upsert_latest_accounts(spark: SparkSession, folder: str) -> DataFrame:
+    """The accounts table after its updates, each of which replaced the account's row if it was newer."""
+    run = new_run(spark, folder)
+    table = current_accounts(run)
+    publish_feed(run, run.inputs.job(LIVE_JOB)["input_topic"])
+    _run_to_end(upsert_accounts(run, table))
+    return table.read()
+
+
 def ingest_batch_with_deadletter(spark: SparkSession, folder: str) -> DataFrame:
     """The same ingest over the message table as one bounded batch: rows appended."""
     run = new_run(spark, folder)

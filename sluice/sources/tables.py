@@ -180,6 +180,21 @@ class Warehouse:
         self.spark.sql(f"ALTER TABLE {name} DROP IF EXISTS {', '.join(parts)}")
         self.spark.sql(f"ALTER TABLE {name} ADD " + " ".join(f"{p} LOCATION {_sql_string(f)}" for p, f in parts.items()))
 
+    def replace_parts(self, spec: str | TableRef, rows: DataFrame, load: str) -> None:
+        """Put ``rows`` in the place of all partitions of ``load`` that they fall into; others stay untouched.
+
+        Each partition is switched to its new files in one step, so it is never missing or empty in between.
+        """
+        name = self.table_name(spec)
+        split_by = [c.name for c in self.spark.catalog.listColumns(name) if c.isPartition and c.name != LOAD]
+        folder = f"{self.location(spec)}/_loads/{uuid.uuid4().hex}"
+        rows.write.partitionBy(*split_by).parquet(folder)
+        for values, written in _partition_folders(self.spark, folder, split_by).items():
+            part = "PARTITION (" + ", ".join(f"{_ident(c)} = {_sql_value(v)}" for c, v in ((LOAD, load), *values)) + ")"
+            location = f"LOCATION {_sql_string(written)}"
+            self.spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS {part} {location}")
+            self.spark.sql(f"ALTER TABLE {name} {part} SET {location}")
+
 
 def _partition_folders(spark: SparkSession, folder: str, columns: list[str]) -> dict[tuple[tuple[str, str | None], ...], str]:
     """The partition folders just written under ``folder``, by their values.
