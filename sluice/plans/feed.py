@@ -14,6 +14,7 @@ from sluice.operators import deadletter as dl
 from sluice.operators import envelope as env
 from sluice.operators.declared_schema import declared_fields
 from sluice.operators.dedupe import dedupe_messages
+from sluice.operators.profile import profile_fields
 from sluice.plans.inputs import ACCOUNTS_TOPIC_SUFFIX, Inputs
 
 ACCOUNTS_TABLE = "lumen-data-dev:ingest.accounts"
@@ -169,6 +170,14 @@ def declared_schema_fields(spark: SparkSession, folder: str) -> DataFrame:
     return declared_fields(Inputs(spark, folder).schemas)
 
 
+def payload_field_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """The fields that each topic's payloads carry, with their types, against the topic's declared table."""
+    inputs = Inputs(spark, folder)
+    tables = spark.createDataFrame(list(inputs.topic_tables().items()), "topic string, table_spec string")
+    declared = declared_fields(inputs.schemas).where("error IS NULL").join(tables, "table_spec").select("topic", "path")
+    return profile_fields(env.messages_to_records(inputs.messages), declared)
+
+
 def attributes_to_entries(spark: SparkSession, folder: str) -> DataFrame:
     """Each message's attributes as a key-sorted list of ``{key, value}`` entries."""
     messages = Inputs(spark, folder).messages
