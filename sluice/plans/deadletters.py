@@ -6,6 +6,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from sluice.functions.jsontext import PARSE_ERROR_PREFIX, variant_text, with_exact_object
 from sluice.functions.text import utf8_text
@@ -14,7 +15,9 @@ from sluice.operators.dedupe import count_copies
 from sluice.operators.schema_check import STRING, json_kind
 from sluice.plans.inputs import Inputs
 from sluice.session import new_run_dir
-from sluice.sources.tables import Warehouse
+from sluice.operators.deadletter import DEADLETTER_SCHEMA
+from sluice.sources.tables import Warehouse, stream_table
+from sluice.streaming.ingest import query_id
 
 ACCOUNTS_TABLE = "lumen-data-dev:ingest.accounts"
 
@@ -140,3 +143,29 @@ def deadletter_replay(spark: SparkSession, folder: str) -> DataFrame:
     inputs = Inputs(spark, folder)
     wh = accounts_copy(inputs)
     return replay_deadletters(inputs, _records(inputs), wh, f"{new_run_dir(spark, 'replay')}/outcomes")
+
+
+def start_replay(inputs: Inputs, records: DataFrame, warehouse: Warehouse, checkpoint: str) -> StreamingQuery:
+    """Append the dead letters of the stream ``records`` that fit the accounts table now; returns without waiting.
+
+    The error table is only read: what is still refused stays where it is, and is not written again.  With the
+    same ``checkpoint`` a later run takes up the rows added since; a batch that is repeated replaces its own rows.
+    """
+    if not warehouse.exists(ACCOUNTS_TABLE):
+        warehouse.create(ACCOUNTS_TABLE, inputs.schema(ACCOUNTS_TABLE).struct_type())
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        warehouse.insert(ACCOUNTS_TABLE, batch, load=f"{query_id(batch.sparkSession, checkpoint)}-{batch_id}")
+
+    fitting = replay_outcomes(inputs, records).where(F.col("outcome") == "replayed").select("row.*")
+    return fitting.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+
+
+def deadletter_replay_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """Replay the dead-letter table as a stream: the rows that this adds to the accounts table."""
+    inputs = Inputs(spark, folder)
+    root = new_run_dir(spark, "replay")
+    warehouse = Warehouse(spark, f"{root}/warehouse", prefix=f"w{uuid.uuid4().hex[:8]}_")
+    records = stream_table(spark, f"{inputs.folder}/error_records.parquet", DEADLETTER_SCHEMA)
+    start_replay(inputs, records, warehouse, f"{root}/checkpoint").awaitTermination()
+    return warehouse.read(ACCOUNTS_TABLE)

@@ -240,6 +240,16 @@ def read_table(warehouse: Warehouse, table_spec: str) -> DataFrame:
     return warehouse.read(table_spec)
 
 
+def stream_table(spark: SparkSession, path: str, schema: T.StructType, files_per_trigger: int = 1000) -> DataFrame:
+    """The rows of a table that only grows, as a stream: each of its Parquet files once, also those added later.
+
+    ``path`` names the table's folder, or its only file.
+    """
+    folder, name = path.rstrip("/").rsplit("/", 1)
+    # A plain path must be a folder; one that is written as a pattern may be a file as well.
+    return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_trigger).parquet(f"{folder}/{{{name}}}")
+
+
 def read_query(spark: SparkSession, query: str) -> DataFrame:
     """Run a Spark SQL query as the source."""
     return spark.sql(query)
