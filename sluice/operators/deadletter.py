@@ -22,6 +22,7 @@ from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from sluice.functions.jsontext import object_text
 from sluice.functions.text import utf8_bytes, utf8_text
 from sluice.functions.timetext import deadletter_time_text, to_millis
 
@@ -125,7 +126,7 @@ def wrap_insert_errors(refused: DataFrame) -> DataFrame:
     ``event_time``.  The record is re-serialized, so the envelope holds no
     message attributes; the error is structured JSON and there is no trace.
     """
-    record_text = F.to_json(F.col("record"))
+    record_text = object_text(F.col("record"))
     return refused.select(
         record_text.alias("original"),
         record_text.alias("payload"),

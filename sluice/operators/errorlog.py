@@ -15,8 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sluice.functions.fence import fence
-from sluice.functions.jsontext import variant_text, with_exact_object
-from sluice.operators.schema_check import NULL, STRING, json_kind
+from sluice.functions.jsontext import NULL, STRING, json_kind, variant_text, with_exact_object
 
 ENTRY_OPTIONS = {"ignoreNullFields": "false"}
 

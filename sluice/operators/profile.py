@@ -5,8 +5,17 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sluice.functions.jsontext import VARIANT_ARRAY, VARIANT_OBJECT
-from sluice.operators.schema_check import ARRAY, BOOLEAN, NULL, NUMBER_KINDS, OBJECT, STRING, json_kind
+from sluice.functions.jsontext import (
+    ARRAY,
+    BOOLEAN,
+    NULL,
+    NUMBER_KINDS,
+    OBJECT,
+    STRING,
+    VARIANT_ARRAY,
+    VARIANT_OBJECT,
+    json_kind,
+)
 
 JSON_TYPES = {OBJECT: "object", ARRAY: "array", STRING: "string", BOOLEAN: "boolean", NULL: "null"} | dict.fromkeys(NUMBER_KINDS, "number")
 _NODES = "array<struct<path:string,value:variant,key:boolean>>"

@@ -16,7 +16,7 @@ Value rules:
 
 * STRING: anything but an object or array (unknown type names too);
 * INTEGER: an integer literal within 64 bits, or a string holding one;
-* FLOAT: a number, or a numeric string;
+* FLOAT: a number within a double's range, or a string holding one;
 * NUMERIC: the same, with at most 29 integer and 9 fraction digits;
 * BOOLEAN: ``true``/``false``, or those words as strings in any case;
 * BYTES: a standard padded base64 string;
@@ -41,7 +41,19 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sluice.functions.fence import fence
-from sluice.functions.jsontext import VARIANT_ARRAY, object_entries, variant_text
+from sluice.functions.jsontext import (
+    ARRAY,
+    BOOLEAN,
+    INTEGER,
+    NULL,
+    NUMBER_KINDS,
+    OBJECT,
+    STRING,
+    VARIANT_ARRAY,
+    json_kind,
+    object_entries,
+    variant_text,
+)
 from sluice.operators.declared_schema import DeclaredField, DeclaredSchema
 
 DUPLICATE_FIELD = "duplicate_field"
@@ -62,23 +74,6 @@ ZONE_TEXT = r"(Z|[+-][0-9]{2}:[0-9]{2})?"
 NUMERIC_INTEGER_DIGITS = 29
 NUMERIC_FRACTION_DIGITS = 9
 
-# JSON kinds, as the leading word of ``schema_of_variant``.
-NULL, INTEGER, DECIMAL, DOUBLE, STRING, BOOLEAN, OBJECT, ARRAY = (
-    "VOID", "BIGINT", "DECIMAL", "DOUBLE", "STRING", "BOOLEAN", "OBJECT", "ARRAY",
-)
-NUMBER_KINDS = (INTEGER, DECIMAL, DOUBLE)
-
-
-def json_kind(value: Column) -> Column:
-    """JSON kind of a VARIANT value: VOID (null or missing), BIGINT, DECIMAL, DOUBLE,
-    STRING, BOOLEAN, OBJECT or ARRAY.
-
-    BIGINT is an integer literal within 64 bits; DECIMAL a number with a fraction
-    or a larger integer; DOUBLE a number written with an exponent.
-    """
-    leading = F.substring_index(F.substring_index(F.schema_of_variant(value), "<", 1), "(", 1)
-    return F.coalesce(leading, F.lit(NULL))
-
 
 def _first(arr: Column) -> Column:
     return F.try_element_at(arr, F.lit(1))
@@ -100,6 +95,11 @@ def _numeric_digits_fit(text: Column) -> Column:
     return (significant == 0) | fits
 
 
+def _decimal(text: Column) -> Column:
+    """The exact number in ``text``; zero whatever its exponent, which Spark's cast refuses if it is large."""
+    return F.when(text.rlike(r"^[+-]?[0.]+[eE]"), F.lit("0")).otherwise(text).try_cast("decimal(38,9)")
+
+
 def scalar_fits(type_name: str, kind: Column, text: Column) -> Column:
     """Whether a non-null JSON value of ``kind`` with text ``text`` fits ``type_name``."""
     is_string = kind == F.lit(STRING)
@@ -108,10 +108,11 @@ def scalar_fits(type_name: str, kind: Column, text: Column) -> Column:
             is_string & text.rlike(INTEGER_TEXT) & text.try_cast("bigint").isNotNull()
         )
     if type_name == "FLOAT":
-        return kind.isin(*NUMBER_KINDS) | (is_string & text.rlike(NUMBER_TEXT))
+        number = kind.isin(*NUMBER_KINDS) | (is_string & text.rlike(NUMBER_TEXT))
+        return number & (F.abs(text.try_cast("double")) < float("inf"))
     if type_name == "NUMERIC":
         number = kind.isin(*NUMBER_KINDS) | (is_string & text.rlike(NUMBER_TEXT))
-        return number & _numeric_digits_fit(text) & text.try_cast("decimal(38,9)").isNotNull()
+        return number & _numeric_digits_fit(text) & _decimal(text).isNotNull()
     if type_name == "BOOLEAN":
         return (kind == F.lit(BOOLEAN)) | (is_string & F.lower(text).isin("true", "false"))
     if type_name == "BYTES":
@@ -136,7 +137,7 @@ def scalar_value(type_name: str, text: Column) -> Column:
     if type_name == "FLOAT":
         return text.try_cast("double")
     if type_name == "NUMERIC":
-        return text.try_cast("decimal(38,9)")
+        return _decimal(text)
     if type_name == "BOOLEAN":
         return F.lower(text) == F.lit("true")
     if type_name == "BYTES":

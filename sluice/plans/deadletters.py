@@ -8,11 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from sluice.functions.jsontext import PARSE_ERROR_PREFIX, variant_text, with_exact_object
+from sluice.functions.jsontext import PARSE_ERROR_PREFIX, STRING, json_kind, variant_text, with_exact_object
 from sluice.functions.text import utf8_text
 from sluice.operators import envelope as env
 from sluice.operators.dedupe import count_copies
-from sluice.operators.schema_check import STRING, json_kind
 from sluice.plans.inputs import Inputs
 from sluice.session import new_run_dir
 from sluice.operators.deadletter import DEADLETTER_SCHEMA

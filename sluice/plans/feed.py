@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sluice.functions.jsontext import object_text
 from sluice.operators import deadletter as dl
 from sluice.operators import envelope as env
 from sluice.operators.declared_schema import declared_fields
@@ -53,7 +54,7 @@ def parse_json_failsafe(spark: SparkSession, folder: str) -> DataFrame:
         "topic",
         "event_time",
         F.col("payload").alias("payload_text"),
-        F.to_json("record").alias("record"),
+        object_text(F.col("record")).alias("record"),
         F.col("record").isNotNull().alias("ok"),
         "error_message",
     )
@@ -64,7 +65,7 @@ def parse_json_strict(spark: SparkSession, folder: str) -> DataFrame:
     inputs = Inputs(spark, folder)
     messages = inputs.topic_messages(inputs.topic_named(ACCOUNTS_TOPIC_SUFFIX))
     parsed = env.parse_strict(env.wrap_messages(messages))
-    return parsed.select("message_id", F.to_json("record").alias("record"))
+    return parsed.select("message_id", object_text(F.col("record")).alias("record"))
 
 
 def checked_feed(inputs: Inputs, messages: DataFrame | None = None) -> DataFrame:
