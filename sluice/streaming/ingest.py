@@ -40,6 +40,7 @@ from sluice.sinks.tables import (
     write_time_partitioned,
 )
 from sluice.sources.tables import Warehouse
+from sluice.streaming.supervise import IngestMonitor
 
 MAIN = "main"
 DEADLETTER = "deadletter"
@@ -123,6 +124,7 @@ def batch_writer(
     with_deadletters: bool = True,
     after_output: Callable[[int, str], None] | None = None,
     prechecked: bool = False,
+    monitor: IngestMonitor | None = None,
 ) -> Callable[[DataFrame, int], None]:
     """The ``foreachBatch`` function of an ingest job.
 
@@ -131,6 +133,7 @@ def batch_writer(
     each batch is parsed and checked here.  ``checkpoint`` is the query's; a
     single bounded batch has none.  ``after_output(batch_id, output)`` runs after
     each written output; drills use it to stop a job before the batch is complete.
+    A ``monitor`` learns of each complete batch and of the error that stops one.
     """
     check = RecordCheck.for_schema(target.schema)
     deadletter_table = resolve_deadletter_table(target.deadletter_table, target.output_table)
@@ -147,6 +150,12 @@ def batch_writer(
                 run()
                 if after_output is not None:
                     after_output(batch_id, name)
+            if monitor is not None:
+                monitor.complete(batch_id, checked)
+        except Exception as error:
+            if monitor is not None:
+                monitor.error = error
+            raise
         finally:
             checked.unpersist()
 
@@ -195,6 +204,7 @@ def start_ingest(
     available_now: bool = True,
     processing_time: str | None = None,
     after_output: Callable[[int, str], None] | None = None,
+    monitor: IngestMonitor | None = None,
 ) -> StreamingQuery:
     """Start an ingest job over a message stream; returns without waiting.
 
@@ -206,7 +216,7 @@ def start_ingest(
     # Parse and check inside the streaming plan: built and analyzed once, run per batch.
     checked = checked_batch(messages, RecordCheck.for_schema(target.schema))
     writer = checked.writeStream.foreachBatch(
-        batch_writer(warehouse, target, checkpoint, with_deadletters, after_output, prechecked=True)
+        batch_writer(warehouse, target, checkpoint, with_deadletters, after_output, True, monitor)
     ).option("checkpointLocation", checkpoint)
     if processing_time is not None:
         writer = writer.trigger(processingTime=processing_time)
