@@ -14,6 +14,8 @@ import os
 import unicodedata
 from array import array
 from collections.abc import Iterator, Sequence
+from heapq import heapify, heappop, heappush
+from sys import getsizeof
 
 import numpy as np
 import pandas as pd
@@ -24,8 +26,10 @@ from pyspark.sql import functions as F
 from sluice.llm.samples import read_table
 
 VOCABULARY = "word_bpe_49k.json"
-# Fragments and words whose tokens a worker remembers; beyond that it starts afresh.
-REMEMBERED = 500_000
+# About so many bytes of fragments and words, with their tokens, a worker remembers; beyond that it starts afresh.
+REMEMBERED = 150_000_000
+# What an entry takes in the memory's own table.
+_ENTRY = 100
 
 
 def byte_letters() -> list[str]:
@@ -36,16 +40,19 @@ def byte_letters() -> list[str]:
 
 
 class _Memory(dict):
-    """A bounded memo of ``compute(key)``."""
+    """A memo of ``compute(key)``, bounded by the size of its keys and values."""
 
     def __init__(self, compute):
-        self.compute = compute
+        self.compute, self.size = compute, 0
 
     def __missing__(self, key):
         value = self.compute(key)
-        if len(self) >= REMEMBERED:
+        self.size += _ENTRY + getsizeof(key) + getsizeof(value)
+        if self.size > REMEMBERED:
             self.clear()
-        self[key] = value
+            self.size = 0
+        else:
+            self[key] = value
         return value
 
 
@@ -90,18 +97,30 @@ class BytePairCodec:
         return list(token) if "<|" not in token else []
 
     def _merge(self, symbols: Sequence[int]) -> list[int]:
-        """The tokens of one fragment: merge the pair learned first until no pair can be merged."""
-        parts, rank, none = list(symbols), self.ranks.get, len(self.merged)
-        ranks = [rank(a << 24 | b, none) for a, b in zip(parts, parts[1:])]
-        while ranks and (best := min(ranks)) < none:
-            i = ranks.index(best)
-            parts[i] = token = self.merged[best]
-            del parts[i + 1], ranks[i]
-            if i:
-                ranks[i - 1] = rank(parts[i - 1] << 24 | token, none)
-            if i < len(ranks):
-                ranks[i] = rank(token << 24 | parts[i + 1], none)
-        return parts
+        """The tokens of one fragment: merge the pair learned first until no pair can be merged.
+
+        Pairs wait in a heap by rank, then place.  Symbols are linked to their neighbours, so a merge takes the
+        same time in a string of any length; a pair whose symbols have changed since is passed over.
+        """
+        parts, rank = list(symbols), self.ranks.get
+        after, before = list(range(1, len(parts) + 1)), list(range(-1, len(parts) - 1))
+        waiting = [r << 32 | i for i, (a, b) in enumerate(zip(parts, parts[1:])) if (r := rank(a << 24 | b)) is not None]
+        heapify(waiting)
+        while waiting:
+            best = heappop(waiting)
+            i, best = best & 0xFFFFFFFF, best >> 32
+            j = after[i]
+            if parts[i] < 0 or j >= len(parts) or rank(parts[i] << 24 | parts[j]) != best:
+                continue
+            parts[i], parts[j] = self.merged[best], -1
+            after[i] = following = after[j]
+            if following < len(parts):
+                before[following] = i
+                if (r := rank(parts[i] << 24 | parts[following])) is not None:
+                    heappush(waiting, r << 32 | i)
+            if (previous := before[i]) >= 0 and (r := rank(parts[previous] << 24 | parts[i])) is not None:
+                heappush(waiting, r << 32 | previous)
+        return [part for part in parts if part >= 0]
 
     def _encode_chunk(self, chunk: str) -> bytes:
         """Tokens of a text without white space: those of its words, which are remembered as well."""

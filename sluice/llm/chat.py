@@ -44,6 +44,20 @@ def text_part(text: Column) -> Column:
     return F.struct(*(empty | {"kind": F.lit("text").alias("kind"), "text": text.alias("text")}).values())
 
 
+def _joined(parts: Column) -> Column:
+    """The parts with neighbouring texts made one, so that no control string can arise where they meet."""
+    attached = lambda part: F.coalesce(part["kind"].isin("image", "audio", "document"), F.lit(False))
+    text = lambda part: F.coalesce(part["text"], F.lit(""))
+
+    def add(done: Column, part: Column) -> Column:
+        last = F.try_element_at(done, F.lit(-1))
+        longer = last.withField("text", F.concat(text(last), text(part)))
+        both_texts = (F.size(done) > 0) & ~attached(last) & ~attached(part)
+        return F.when(both_texts, F.concat(F.slice(done, F.lit(1), F.size(done) - 1), F.array(longer))).otherwise(F.concat(done, F.array(part)))
+
+    return F.aggregate(parts, F.array().cast(f"array<{PART_TYPE}>"), add)
+
+
 def _visit(part: Column, costs: TokenCosts) -> Column:
     """One part as template text, and its attachment's address and token count (null for text)."""
     pixels = lambda side: F.ceil(F.coalesce(part[side], F.lit(costs.image_patch)) / costs.image_patch)
@@ -80,7 +94,7 @@ def format_conversations(
     Repeated rows are turns of their own.  A null role, text or list of parts counts as empty, a part of
     unknown kind as its text.  An empty table gives an empty result.
     """
-    visited = F.transform(F.coalesce(F.col(parts), F.array().cast(f"array<{PART_TYPE}>")), lambda p: _visit(p, costs))
+    visited = F.transform(_joined(F.coalesce(F.col(parts), F.array().cast(f"array<{PART_TYPE}>"))), lambda p: _visit(p, costs))
     rendered = turns.select(
         F.col(conversation),
         F.struct(

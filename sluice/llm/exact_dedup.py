@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sluice.llm.samples import read_table
+from sluice.llm.staging import Staging
 
 RUNS = 64
 FAN_IN = 8
@@ -29,10 +30,10 @@ def _merge_round(runs: DataFrame, fan_in: int) -> DataFrame:
     """Merge each ``fan_in`` neighbouring runs: the smallest id and all copies of each verified digest.
 
     Digests count as equal only with equal text lengths.  The minimum is taken over a struct, which
-    Spark aggregates by sorting, so a run that outgrows memory spills instead of failing.
+    Spark aggregates by sorting, so a run that outgrows memory spills instead of failing; null ids come last.
     """
     merged = runs.groupBy(F.shiftright("_run", fan_in.bit_length() - 1).alias("_run"), "_digest", "_chars")
-    return merged.agg(F.min(F.struct("_first")).alias("_least"), F.sum("_copies").alias("_copies")).select(
+    return merged.agg(F.min(F.struct(F.col("_first").isNull(), "_first")).alias("_least"), F.sum("_copies").alias("_copies")).select(
         "_run", "_digest", "_chars", F.col("_least._first").alias("_first"), "_copies"
     )
 
@@ -55,7 +56,8 @@ def mark_copies(docs: DataFrame, row_id: str = "doc_id", text: str = "text") ->
         }
     )
     runs = keyed.select("_run", "_digest", "_chars", F.col(row_id).alias("_first"), F.lit(1).cast("long").alias("_copies"))
-    first = merged = _merge_round(runs, FAN_IN)
+    # Both the later rounds and the decisions need these runs; written once, no text is hashed again for them.
+    first = merged = Staging(docs.sparkSession, "digest-runs").keep(_merge_round(runs, FAN_IN))
     left = RUNS // FAN_IN
     while left > 1:
         merged, left = _merge_round(merged, FAN_IN), left // FAN_IN

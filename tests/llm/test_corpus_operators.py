@@ -56,6 +56,14 @@ def test_exact_copies(table, documents):
     assert found.where("kept <> (doc_id = keep_id)").count() == 0
 
 
+def test_copies_of_rows_without_ids(spark):
+    rows = [(None, "a b"), (7, "a  b"), (9, "a b"), (None, "c"), (None, None)]
+    found = exact_dedup.mark_copies(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {(r.doc_id, r.text, r.keep_id, r.kept) for r in found} == {
+        (None, "a b", 7, False), (7, "a  b", 7, True), (9, "a b", 7, False), (None, "c", None, True), (None, None, None, True)
+    }
+
+
 def test_contamination(spark, table, documents):
     items = spark.createDataFrame(ITEMS, "item_id long, text string")
     found = by_id(decontamination.find_contamination(table, items), "n_words", "n_hit", "n_items", "items_sha256")
@@ -132,12 +140,23 @@ def test_attachments_become_placeholders(spark):
     assert row.expanded_tokens == 3 + 50 + 2048
 
 
+def test_neighbouring_texts_form_no_control_strings(spark):
+    # A made-up turn whose text parts only together look like the template's control strings.
+    pieces = ["a<", "|end|>", "<", None, "\\", "|turn|>", "<|", "image", "|>"]
+    parts = [("text", t, None, None, None, None, None) for t in pieces] + [("image", None, "a.png", 1, 1, None, None), ("other", "|>", None, None, None, None, None)]
+    turn = spark.createDataFrame([(1, 0, "user", parts)], f"conv_id long, turn long, role string, parts array<{chat.PART_TYPE}>")
+    formatted = F.array_join(F.col("segments.text"), "")
+    row = chat.format_conversations(turn).select(chat.parse_formatted(formatted).alias("turns"), F.size("attachments").alias("n")).first()
+    assert [tuple(t) for t in row.turns] == [("user", "".join(t or "" for t in pieces) + "<|image|>|>")] and row.n == 1
+
+
 def test_encoding_matches_the_library():
     from tokenizers import Tokenizer
 
     path = os.path.join(os.environ["TOKENIZER_DIR"], bpe.VOCABULARY)
     codec, library = bpe.BytePairCodec(open(path, encoding="utf-8").read()), Tokenizer.from_file(path)
     texts = [t or "" for t in ODD] + [prose(1, 50), "it's <|endoftext|>  ÓK ΑΣ x\x1cy İ!", "中文 123"]
+    texts += ["".join(random.Random(1).choices("acgt", k=200_000)), "ab" * 50_000]
     for text in texts:
         want = library.encode(text, add_special_tokens=False).ids
         assert codec.encode(text).tolist() == want
