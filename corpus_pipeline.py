@@ -1,7 +1,8 @@
 """From raw documents to training tokens: five stages, each on what the one before it kept.
 
 Every stage takes the session, the documents and the folder with the other tables, and returns documents;
-the last one adds their tokens.
+the last one adds their tokens.  Rows that repeat an id are documents of their own: the stages tell rows apart
+by their place in the files, which is the same in every scan.
 """
 
 from __future__ import annotations
@@ -14,6 +15,11 @@ from sluice.llm.samples import read_table
 from sluice.llm.staging import Staging
 
 
+def numbered(docs: DataFrame) -> DataFrame:
+    """The documents with a number of their own in ``_row``."""
+    return docs.withColumn("_row", F.monotonically_increasing_id())
+
+
 def keep_good(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that the quality classifier, trained on all labels, finds likelier bad than good.
 
@@ -26,14 +32,15 @@ def keep_good(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep one document of each text."""
-    return exact_dedup.mark_copies(docs).where("kept").select(*docs.columns)
+    """Keep one document of each text, that with the smallest id."""
+    keyed = numbered(docs).withColumn("_key", F.struct(F.col("doc_id").isNull(), "doc_id", "_row"))
+    return exact_dedup.mark_copies(keyed, row_id="_key").where("kept").select(*docs.columns)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep one document of each group of near copies."""
-    dropped = near_dedup.group_near_copies(docs).where("NOT kept").select("doc_id")
-    return docs.join(dropped, "doc_id", "left_anti").select(*docs.columns)
+    dropped = near_dedup.group_near_copies(numbered(docs), row_id="_row").where("NOT kept").select("_row")
+    return numbered(docs).join(dropped, "_row", "left_anti").select(*docs.columns)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -43,13 +50,16 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> Data
     """
     items = read_table(spark, folder, "benchmark")
     passages = items.where(F.size(decontamination.words(F.col("text"))) >= decontamination.WINDOW)
-    found = decontamination.find_contamination(docs, passages)
-    return docs.join(found.where("contaminated").select("doc_id"), "doc_id", "left_anti").select(*docs.columns)
+    rows = numbered(docs).select(F.col("_row").alias("doc_id"), "text")
+    found = decontamination.find_contamination(rows, passages).where("contaminated").select(F.col("doc_id").alias("_row"))
+    return numbered(docs).join(found, "_row", "left_anti").select(*docs.columns)
 
 
 def encode(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Add each document's ``token_ids`` and their number."""
-    return bpe.encode_texts(docs, bpe.vocabulary(spark)).withColumn("n_tokens", F.size("token_ids"))
+    """Add each document's ``token_ids``, their number, and the digest of the text that they decode to."""
+    vocabulary = bpe.vocabulary(spark)
+    decoded = bpe.decode_tokens(bpe.encode_texts(docs, vocabulary), vocabulary, text="_decoded")
+    return decoded.withColumns({"n_tokens": F.size("token_ids"), "decoded_sha256": F.sha2("_decoded", 256)}).drop("_decoded")
 
 
 STAGES = [
