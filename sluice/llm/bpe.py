@@ -27,7 +27,7 @@ from sluice.llm.samples import read_table
 
 VOCABULARY = "word_bpe_49k.json"
 # About so many bytes of fragments and words, with their tokens, a worker remembers; beyond that it starts afresh.
-REMEMBERED = 150_000_000
+REMEMBERED = 64_000_000
 # What an entry takes in the memory's own table.
 _ENTRY = 100
 
@@ -192,6 +192,25 @@ def encode_texts(rows: DataFrame, vocabulary, text: str = "text", tokens: str =
     return rows.withColumn(tokens, encoded(F.col(text)))
 
 
+def encode_round_trip(rows: DataFrame, vocabulary, text: str = "text") -> DataFrame:
+    """``rows`` with ``token_ids`` and ``decoded_sha256``, the digest of the text that those decode to.
+
+    Both come from one pass, so that a task needs a single worker with the vocabulary.  Nulls and names as in
+    ``encode_texts``.
+    """
+
+    @F.pandas_udf("token_ids array<int>, decoded_sha256 string")
+    def both_ways(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        codec = _codec(vocabulary.value)
+        for batch in batches:
+            tokens = [codec.encode(t) for t in batch]
+            digests = [hashlib.sha256(codec.decode(ids).encode()).hexdigest() for ids in tokens]
+            yield pd.DataFrame({"token_ids": pd.Series([ids.astype(np.int32) for ids in tokens], dtype=object), "decoded_sha256": digests})
+
+    found = rows.drop("token_ids", "decoded_sha256").withColumn("_both", both_ways(F.col(text)))
+    return found.select(*[c for c in found.columns if c != "_both"], "_both.*")
+
+
 def decode_tokens(rows: DataFrame, vocabulary, tokens: str = "token_ids", text: str = "decoded") -> DataFrame:
     """``rows`` with the text that the token ids stand for; null ids count as none."""
 

@@ -1,8 +1,11 @@
 """Stages of the corpus pipeline on small built tables."""
 
+import hashlib
+
 import pytest
 
 import corpus_pipeline
+from sluice.llm import bpe
 
 TEXTS = [(1, "a plain text"), (2, "another one"), (3, "long " * 5_000), (4, None)]
 
@@ -54,3 +57,7 @@ def test_tokens_decode(spark, docs, tmp_path):
     found = corpus_pipeline.encode(spark, docs, str(tmp_path)).collect()
     assert all(r.n_tokens == len(r.token_ids) for r in found)
     assert len({r.decoded_sha256 for r in found}) == len(TEXTS)
+    vocabulary = bpe.vocabulary(spark)
+    again = bpe.decode_tokens(bpe.encode_texts(docs, vocabulary), vocabulary).collect()
+    digests = {r.doc_id: hashlib.sha256(r.decoded.encode()).hexdigest() for r in again}
+    assert digests == {r.doc_id: r.decoded_sha256 for r in found}
