@@ -57,9 +57,7 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> Data
 
 def encode(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Add each document's ``token_ids``, their number, and the digest of the text that they decode to."""
-    vocabulary = bpe.vocabulary(spark)
-    decoded = bpe.decode_tokens(bpe.encode_texts(docs, vocabulary), vocabulary, text="_decoded")
-    return decoded.withColumns({"n_tokens": F.size("token_ids"), "decoded_sha256": F.sha2("_decoded", 256)}).drop("_decoded")
+    return bpe.encode_round_trip(docs, bpe.vocabulary(spark)).withColumn("n_tokens", F.size("token_ids"))
 
 
 STAGES = [
