@@ -17,6 +17,10 @@ from sluice.operators.declared_schema import DeclaredSchema, load_declared_schem
 from sluice.operators.schema_check import RecordCheck
 from sluice.session import configure_session
 
+# Session setting: how many tasks parse the message feed.  Unset, the feed keeps the splits of its files, which
+# suits large feeds; set it where a feed comes in fewer row groups than there are cores.
+FEED_PARTITIONS = "spark.sluice.feedPartitions"
+
 ACCOUNTS_TOPIC_SUFFIX = "/topics/account-updates"
 READINGS_TOPIC_SUFFIX = "/topics/sensor-readings"
 NOTES_TOPIC_SUFFIX = "/topics/sample-notes"
@@ -36,7 +40,10 @@ class Inputs:
 
     @property
     def messages(self) -> DataFrame:
-        return self.table("inbound_messages")
+        """The message feed, dealt evenly over ``FEED_PARTITIONS`` tasks if that is set."""
+        messages = self.table("inbound_messages")
+        partitions = self.spark.conf.get(FEED_PARTITIONS, None)
+        return messages.repartition(int(partitions)) if partitions else messages
 
     @property
     def accounts(self) -> DataFrame:

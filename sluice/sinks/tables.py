@@ -247,10 +247,11 @@ def write_routed(
     """Write each row to the table its templates name; returns ``(dataset, table_name, rows)`` of these rows.
 
     Rows of the default table go through the normal table write, so a table that
-    exists already receives them.  All others are written at once, partitioned by
-    route (no shuffle, so a route holding most rows adds no skew), and each route's
-    folder becomes a load of its table, which is created if missing.  Only the
-    distinct routes, never the rows, reach the driver.
+    exists already receives them.  All others are written at once: rows are gathered
+    by route first, and adaptive execution cuts a large route into several tasks and
+    puts small ones together, so the number of files follows the size of the tables.
+    Each route's folder becomes a load of its table, which is created if missing.
+    Only the distinct routes, never the rows, reach the driver.
     """
     ref = parse_table_spec(default_table)
     load = load or uuid.uuid4().hex
@@ -269,7 +270,7 @@ def write_routed(
             folder = f"{routed_root}/{uuid.uuid4().hex}"
             route = F.sha2(F.concat_ws("\0", "dataset", "table_name"), 256)
             named = data.where(~default).withColumn("_route", route).drop("dataset", "table_name")
-            named.write.partitionBy("_route").parquet(folder)
+            named.hint("rebalance", "_route").write.partitionBy("_route").parquet(folder)
         for r in others:
             table = TableRef(ref.project, r["dataset"], r["table_name"])
             if not warehouse.exists(table):

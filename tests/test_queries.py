@@ -2,7 +2,7 @@
 
 from pyspark.sql import functions as F
 
-from sluice.plans import feed, jobs
+from sluice.plans import feed, inputs, jobs
 
 
 def test_outcomes_sum_to_topic_rows(spark, small_tables):
@@ -28,3 +28,13 @@ def test_invalid_jobs_are_flagged(spark, small_tables):
     assert errors["orphan-sub"] == "missing_source"
     assert errors["readings-typo"] == "unknown_write_disposition"
     assert errors["notes-backfill"] == "empty_deadletter_table"
+
+
+def test_feed_is_dealt_over_the_given_number_of_tasks(spark, small_tables):
+    spark.conf.set(inputs.FEED_PARTITIONS, "3")
+    try:
+        dealt = inputs.Inputs(spark, small_tables).messages
+        assert dealt.rdd.getNumPartitions() == 3
+    finally:
+        spark.conf.unset(inputs.FEED_PARTITIONS)
+    assert dealt.count() == inputs.Inputs(spark, small_tables).messages.count()

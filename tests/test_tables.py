@@ -50,6 +50,30 @@ def test_routed_write_sends_each_row_once(spark):
     assert sorted(r.id for r in wh.read("p:ingest_R01.accounts_true").collect()) == [1, 6]
 
 
+def test_routed_files_follow_size(spark):
+    """Rows of few routes over many tasks end in one file a route, but a large route in several."""
+    from pyspark.sql import types as T
+
+    schema = T.StructType([T.StructField("id", T.LongType()), T.StructField("region_code", T.StringType())])
+    small = spark.range(400, numPartitions=40).selectExpr("id", "concat('R', id % 4) as region_code")
+    root = new_run_dir(spark, "routed")
+    wh = Warehouse(spark, f"{root}/wh", prefix=f"t{uuid.uuid4().hex[:6]}_")
+    files = lambda table: len(wh.read(table).inputFiles())
+
+    def write(rows):
+        sink.write_routed(wh, rows, "p:d.rest", "d_{region_code}", "t", schema, f"{root}/routed")
+
+    write(small)
+    assert [files(f"p:d_R{i}.t") for i in range(4)] == [1] * 4
+    spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "100000")
+    try:
+        write(spark.range(200_000, numPartitions=10).selectExpr("id", "'big' as region_code"))
+    finally:
+        spark.conf.unset("spark.sql.adaptive.advisoryPartitionSizeInBytes")
+    assert files("p:d_big.t") > 1
+    assert wh.read("p:d_big.t").distinct().count() == 200_000
+
+
 def test_day_partitions_follow_the_named_time(spark):
     import datetime as dt
 
