@@ -15,7 +15,7 @@ from sluice.plans.jobs import validate_jobs
 from sluice.plans.streams import (
     ACCOUNTS_TABLE,
     LIVE_JOB,
-    _run_to_end,
+    run_to_end,
     new_run,
     publish_feed,
     stage_accounts,
@@ -110,7 +110,7 @@ def run_configured_jobs(spark: SparkSession, folder: str) -> DataFrame:
                 published[topic] = publish_feed(run, topic)
             stream = subscription_stream(spark, published[topic], topic)
             # One job at a time: jobs sharing a dead-letter table never commit into it together.
-            _run_to_end(start_ingest(stream, run.warehouse, target_of(run, name), run.path(f"checkpoints/{name}")))
+            run_to_end(start_ingest(stream, run.warehouse, target_of(run, name), run.path(f"checkpoints/{name}")))
         else:
             rows = job_source(run.inputs, name, run.warehouse)
             write_table(run.warehouse, job["output_table_spec"], rows, job["write_disposition"], job["create_disposition"])

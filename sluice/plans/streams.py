@@ -182,7 +182,7 @@ def target_of(run: Run, job_name: str, **overrides) -> IngestTarget:
     return IngestTarget(**values)
 
 
-def _run_to_end(query) -> None:
+def run_to_end(query) -> None:
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
@@ -204,7 +204,7 @@ def read_subscription(spark: SparkSession, folder: str) -> DataFrame:
         .trigger(availableNow=True)
         .start(out)
     )
-    _run_to_end(query)
+    run_to_end(query)
     return spark.read.parquet(out)
 
 
@@ -221,7 +221,7 @@ def read_topic(spark: SparkSession, folder: str) -> DataFrame:
         .trigger(availableNow=True)
         .start(out)
     )
-    _run_to_end(query)
+    run_to_end(query)
     return spark.read.parquet(out)
 
 
@@ -257,7 +257,7 @@ def ingest_stream(spark: SparkSession, folder: str) -> DataFrame:
     run = new_run(spark, folder)
     stage_accounts(run)
     publish_feed(run, run.inputs.job(LIVE_JOB)["input_topic"])
-    _run_to_end(_live_ingest(run, with_deadletters=False))
+    run_to_end(_live_ingest(run, with_deadletters=False))
     return appended_accounts(run)
 
 
@@ -266,7 +266,7 @@ def ingest_with_deadletter(spark: SparkSession, folder: str) -> DataFrame:
     run = new_run(spark, folder)
     stage_accounts(run)
     publish_feed(run, run.inputs.job(LIVE_JOB)["input_topic"])
-    _run_to_end(_live_ingest(run, with_deadletters=True))
+    run_to_end(_live_ingest(run, with_deadletters=True))
     table = resolve_deadletter_table(run.inputs.job(LIVE_JOB).get("output_deadletter_table"), ACCOUNTS_TABLE)
     return run.warehouse.read(table).select(*DEADLETTER_COLUMNS)
 
@@ -279,7 +279,7 @@ def ingest_dedupe_stream(spark: SparkSession, folder: str, remember: str = "3 da
     run = new_run(spark, folder)
     stage_accounts(run)
     publish_feed(run, run.inputs.job(LIVE_JOB)["input_topic"])
-    _run_to_end(_live_ingest(run, with_deadletters=True, remember=remember))
+    run_to_end(_live_ingest(run, with_deadletters=True, remember=remember))
     return appended_accounts(run)
 
 
@@ -302,7 +302,7 @@ def upsert_latest_accounts(spark: SparkSession, folder: str) -> DataFrame:
     run = new_run(spark, folder)
     table = current_accounts(run)
     publish_feed(run, run.inputs.job(LIVE_JOB)["input_topic"])
-    _run_to_end(upsert_accounts(run, table))
+    run_to_end(upsert_accounts(run, table))
     return table.read()
 
 
@@ -343,7 +343,7 @@ def ingest_restart_resume(spark: SparkSession, folder: str, stop_after: str = MA
     except StreamingQueryException as stopped:
         if "stopped before the batch was complete" not in str(stopped):
             raise
-    _run_to_end(_live_ingest(run, True, None, checkpoint))
+    run_to_end(_live_ingest(run, True, None, checkpoint))
     main = appended_accounts(run).count()
     errors = run.warehouse.read(resolve_deadletter_table(None, ACCOUNTS_TABLE)).count()
     return spark.createDataFrame([("main", main), ("deadletter", errors)], "target string, rows bigint")
@@ -354,7 +354,7 @@ def _readings_run(spark: SparkSession, folder: str, start: str):
     topic = run.inputs.job(READINGS_JOB)["input_topic"]
     stream = topic_stream(spark, publish_feed(run, topic), topic, start)
     target = target_of(run, READINGS_JOB)
-    _run_to_end(start_ingest(stream, run.warehouse, target, run.path("checkpoints/readings")))
+    run_to_end(start_ingest(stream, run.warehouse, target, run.path("checkpoints/readings")))
     return run, target
 
 
@@ -380,7 +380,7 @@ def append_existing(spark: SparkSession, folder: str) -> DataFrame:
     run = new_run(spark, folder)
     stage_accounts(run)
     publish_feed(run, run.inputs.job(LIVE_JOB)["input_topic"])
-    _run_to_end(_live_ingest(run, with_deadletters=False))
+    run_to_end(_live_ingest(run, with_deadletters=False))
     return run.warehouse.read(ACCOUNTS_TABLE)
 
 
@@ -391,7 +391,7 @@ def stream_outcome_totals(spark: SparkSession, folder: str) -> DataFrame:
     publish(run.inputs.messages, feed_folder)
     stream = subscription_stream(spark, feed_folder, None)
     out = run.path("totals")
-    _run_to_end(start_outcome_totals(stream, run.inputs.topic_checks(), out, run.path("checkpoints/totals")))
+    run_to_end(start_outcome_totals(stream, run.inputs.topic_checks(), out, run.path("checkpoints/totals")))
     return latest_totals(spark, out)
 
 
@@ -559,7 +559,7 @@ def publish_and_replay_deadletters(spark: SparkSession, folder: str) -> DataFram
         .trigger(availableNow=True)
         .start(out)
     )
-    _run_to_end(query)
+    run_to_end(query)
     return spark.read.parquet(out)
 
 

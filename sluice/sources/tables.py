@@ -164,7 +164,8 @@ class Warehouse:
             data.write.parquet(folder)
             self.place(spec, load, {(): folder})
             return
-        data.write.partitionBy(*split_by).parquet(folder)
+        # Gathered by partition, so that each gets files by its size and not one from every task.
+        data.hint("rebalance", *split_by).write.partitionBy(*split_by).parquet(folder)
         self.place(spec, load, _partition_folders(self.spark, folder, split_by))
 
     def place(self, spec: str | TableRef, load: str, folders: dict[tuple[tuple[str, str | None], ...], str]) -> None:

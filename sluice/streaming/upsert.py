@@ -54,6 +54,10 @@ class CurrentTable:
         """The current rows."""
         return self.warehouse.read(self.spec).select(*self.schema.names)
 
+    def updated_rows(self) -> DataFrame:
+        """The current rows that came from an update, not those stored when the table was created."""
+        return self.warehouse.read(self.spec).where(F.col(UPDATED).isNotNull()).select(*self.schema.names)
+
     def merge(self, updates: DataFrame) -> None:
         """Let each update (a row with its ``UPDATED`` and ``UPDATE_ID``) replace its key's row, unless that is newer.
 
@@ -86,17 +90,19 @@ def versioned_rows(checked: DataFrame) -> DataFrame:
     return fits.select("row.*", F.col("event_time").alias(UPDATED), F.col("message_id").alias(UPDATE_ID))
 
 
-def start_upserts(
+def start_updates(
     messages: DataFrame,
-    table: CurrentTable,
+    write_rows: Callable[[DataFrame, str], None],
+    warehouse: Warehouse,
     target: IngestTarget,
     checkpoint: str,
     after_output: Callable[[int, str], None] | None = None,
 ) -> StreamingQuery:
-    """Merge all messages present into ``table``, append failures to the dead-letter table; returns without waiting.
+    """Give the fitting rows of all messages present to ``write_rows``, append failures to the dead-letter table.
 
-    Restarting with the same ``checkpoint`` resumes after the last complete batch.  ``after_output(batch_id,
-    output)`` runs after each written output.
+    Returns without waiting.  ``write_rows(rows, load)`` gets each micro-batch's versioned rows and the name of its
+    load, the same when a batch is repeated.  Restarting with the same ``checkpoint`` resumes after the last
+    complete batch.  ``after_output(batch_id, output)`` runs after each written output.
     """
     deadletter_table = resolve_deadletter_table(target.deadletter_table, target.output_table)
 
@@ -105,8 +111,8 @@ def start_upserts(
         checked = batch.persist()
         try:
             outputs = [
-                (MAIN, lambda: table.merge(versioned_rows(checked))),
-                (DEADLETTER, lambda: append_deadletters(table.warehouse, deadletter_table, deadletter_rows(checked), load)),
+                (MAIN, lambda: write_rows(versioned_rows(checked), load)),
+                (DEADLETTER, lambda: append_deadletters(warehouse, deadletter_table, deadletter_rows(checked), load)),
             ]
             for name, run in outputs:
                 run()
@@ -118,3 +124,15 @@ def start_upserts(
     checked = checked_batch(messages, RecordCheck.for_schema(target.schema))
     writer = checked.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
     return writer.trigger(availableNow=True).start()
+
+
+def start_upserts(
+    messages: DataFrame,
+    table: CurrentTable,
+    target: IngestTarget,
+    checkpoint: str,
+    after_output: Callable[[int, str], None] | None = None,
+) -> StreamingQuery:
+    """Merge all messages present into ``table``; otherwise as ``start_updates``."""
+    merge = lambda rows, load: table.merge(rows)
+    return start_updates(messages, merge, table.warehouse, target, checkpoint, after_output)
