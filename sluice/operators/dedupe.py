@@ -3,7 +3,7 @@
 Delivery is at least once, so a message can arrive more than once with the same
 ``(topic, message_id)``; dead-letter writes can also repeat a row.
 
-Both operators are hash aggregations with a map-side partial step: copies
+Both operators aggregate with a map-side partial step: copies
 collapse inside each input partition before the shuffle, so even a message (or
 dead-letter row) repeated millions of times sends one row per partition over
 the network, and the shuffle spreads on a hash of the whole key.
