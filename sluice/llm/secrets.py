@@ -32,9 +32,38 @@ EVIDENCE, EVIDENCE_PER_CHAR = 15.0, 0.5
 PRIOR = 20
 # Ordinary strings are learned from about so many texts.
 ORDINARY_TEXTS = 2_000
+# Running results are gathered in blocks of so many; FAR is beyond any position.
+BLOCK, FAR = 256, 2**31 - 1
 SPAN_TYPE = "struct<start:int,rank:int,kind:string,end:int>"
 
 
+def _once(value: Column, use) -> Column:
+    """``use(value)`` with ``value`` worked out once, also where ``use`` names it inside other functions."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
+def _running(values: Column, start: int, merge) -> Column:
+    """For each element of an integer array the result of merging all up to it.
+
+    Appending copies an array, so results are gathered in blocks; that keeps the time for a long array linear.
+    """
+    empty = lambda kind: F.array().cast(kind)
+
+    def along(block: Column, last: Column) -> Column:
+        grow = lambda done, v: F.struct(merge(done["last"], v).alias("last"), F.array_append(done["all"], merge(done["last"], v)).alias("all"))
+        return F.aggregate(block, F.struct(last.alias("last"), empty("array<int>").alias("all")), grow, lambda done: done["all"])
+
+    def blocks(array: Column) -> Column:
+        starts = F.sequence(F.lit(1), F.greatest(F.size(array), F.lit(1)), F.lit(BLOCK))
+        return F.transform(starts, lambda i: F.slice(array, i, BLOCK))
+
+    def chain(done: Column, block: Column) -> Column:
+        last = F.coalesce(F.get(F.get(done, F.size(done) - 1), F.lit(BLOCK - 1)), F.lit(start))
+        return F.array_append(done, along(block, last))
+
+    return F.flatten(F.aggregate(_once(values, blocks), empty("array<array<int>>"), chain))
+
+
 def _spans(text: Column, pattern: str, rank: int, kind: str, holds) -> Column:
     """All matches of ``pattern`` for which ``holds(match, first group)``, with code point positions."""
     group = 1 if "([" in pattern else 0
@@ -43,17 +72,32 @@ def _spans(text: Column, pattern: str, rank: int, kind: str, holds) -> Column:
         F.regexp_extract_all(text, F.lit(pattern), F.lit(0)).alias("match"),
         F.regexp_extract_all(text, F.lit(pattern), F.lit(group)).alias("value"),
     )
-    start = F.struct(F.lit(0).alias("at"), F.array().cast(f"array<{SPAN_TYPE}>").alias("spans"))
 
-    def step(done: Column, part: Column) -> Column:
-        begin = done["at"] + F.length(part["before"])
-        end = begin + F.length(F.coalesce(part["match"], F.lit("")))
-        span = F.struct(begin.alias("start"), F.lit(rank).alias("rank"), F.lit(kind).alias("kind"), end.alias("end"))
-        kept = F.when(part["match"].isNotNull() & holds(part["match"], part["value"]), F.array_append(done["spans"], span))
-        return F.struct(end.alias("at"), kept.otherwise(done["spans"]).alias("spans"))
+    def span(part: Column, end: Column) -> Column:
+        begin = end - F.length(part["match"])
+        found = F.struct(begin.alias("start"), F.lit(rank).alias("rank"), F.lit(kind).alias("kind"), end.alias("end"))
+        return F.when(part["match"].isNotNull() & holds(part["match"], part["value"]), found)
+
+    def located(parts: Column) -> Column:
+        lengths = F.transform(parts, lambda p: F.length(p["before"]) + F.coalesce(F.length(p["match"]), F.lit(0)))
+        return F.array_compact(F.zip_with(parts, _running(lengths, 0, lambda a, b: a + b), span))
+
+    return F.when(text.rlike(pattern), _once(parts, located)).otherwise(F.array()).cast(f"array<{SPAN_TYPE}>")
 
-    found = F.aggregate(parts, start, step, lambda done: done["spans"])
-    return F.when(text.rlike(pattern), found).otherwise(F.array().cast(f"array<{SPAN_TYPE}>"))
+
+def _without_touching(spans: Column, rank: int) -> Column:
+    """Sorted spans without those of the last ``rank`` that overlap one of another."""
+    other = lambda s, value, none: F.when(s["rank"] < rank, value).otherwise(F.lit(none))
+
+    def apart(spans: Column) -> Column:
+        # Of the other spans, those before one must end before it, and those after it start after it.
+        ended = _running(F.transform(spans, lambda s: other(s, s["end"], 0)), 0, F.greatest)
+        begun = F.reverse(_running(F.reverse(F.transform(spans, lambda s: other(s, s["start"], FAR))), FAR, F.least))
+        placed = F.arrays_zip(spans.alias("span"), ended.alias("ended"), begun.alias("begun"))
+        free = lambda p: (p["span"]["rank"] < rank) | ((p["ended"] <= p["span"]["start"]) & (p["begun"] >= p["span"]["end"]))
+        return F.transform(F.filter(placed, free), lambda p: p["span"])
+
+    return _once(spans, apart)
 
 
 def pattern_spans(text: Column) -> Column:
@@ -112,12 +156,8 @@ def find_secrets(rows: DataFrame, model: list[float], text: str = "text") -> Dat
         ratio = F.aggregate(_steps(match), F.lit(0.0), lambda total, step: total + F.get(weights, step))
         return ratio >= F.greatest(F.lit(EVIDENCE), F.length(match) * EVIDENCE_PER_CHAR)
 
-    known = rows.withColumn("_known", pattern_spans(content))
-    added = F.filter(
-        _spans(content, CANDIDATE, 3, "random", by_chance),
-        lambda new: ~F.exists("_known", lambda old: (old["start"] < new["end"]) & (new["start"] < old["end"])),
-    )
-    return known.withColumn("secrets", F.array_sort(F.concat("_known", added))).drop("_known")
+    found = F.array_sort(F.concat(pattern_spans(content), _spans(content, CANDIDATE, 3, "random", by_chance)))
+    return rows.withColumn("secrets", _without_touching(found, 3))
 
 
 def _as_text(spans: Column) -> Column:
