@@ -24,7 +24,8 @@ LONGEST = 4
 # About so many training texts of each language are used, and so many words of each are kept.
 TEXTS_PER_LANGUAGE = 1_000
 WORDS_PER_LANGUAGE = 30_000
-REMEMBERED = 300_000
+# A worker remembers the scores of so many words, and no more than so many numbers.
+REMEMBERED, REMEMBERED_SCORES = 400_000, 10_000_000
 _WORD = re.compile(r"[^\W\d_]+")
 
 
@@ -36,6 +37,33 @@ def _has_letter(word: str) -> bool:
     return word.isalpha() or any(map(str.isalpha, word))
 
 
+class LogFrequencies:
+    """The log share of each entry in each language, half a sighting added everywhere.
+
+    Only the languages in which an entry occurs are stored for it, so the size grows with the vocabularies.
+    """
+
+    def __init__(self, counts: list[Counter]):
+        keys = sorted({key for c in counts for key in c})
+        self.rows = {key: i for i, key in enumerate(keys)}
+        row = np.array([self.rows[key] for c in counts for key in c], np.int64)
+        seen = np.array([n for c in counts for n in c.values()], float)
+        order = np.argsort(row, kind="stable")
+        self._language = np.repeat(np.arange(len(counts), dtype=np.int32), [len(c) for c in counts])[order]
+        self._more = np.log(2 * seen[order] + 1).astype(np.float32)
+        self._starts = np.searchsorted(row[order], np.arange(len(keys) + 1)).tolist()
+        totals = np.array([sum(c.values()) + len(keys) / 2 for c in counts])
+        self._absent = np.log(0.5 / np.maximum(totals, 0.5))
+
+    def total(self, rows: list[int]) -> np.ndarray:
+        """The scores of some entries in each language, added up."""
+        if not rows:
+            return np.zeros(len(self._absent))
+        spans = [slice(self._starts[r], self._starts[r + 1]) for r in rows]
+        languages, more = (np.concatenate([values[s] for s in spans]) for values in (self._language, self._more))
+        return len(rows) * self._absent + np.bincount(languages, more, len(self._absent))
+
+
 class LanguageModel:
     """Log frequencies of words and letter groups in each language."""
 
@@ -49,16 +77,16 @@ class LanguageModel:
             for word, n in counts.items():
                 for gram in self._grams(f" {word} "):
                     grams[language][gram] += n
-        self.words = self._log_frequencies({k: Counter(dict(c.most_common(WORDS_PER_LANGUAGE))) for k, c in words.items()})
-        self.grams, self.gram_scores = self._log_frequencies(grams)
-        self._forget()
+        kept = [Counter(dict(c.most_common(WORDS_PER_LANGUAGE))) for c in words.values()]
+        self.words, self.grams = LogFrequencies(kept), LogFrequencies(list(grams.values()))
+        self._room = min(REMEMBERED, REMEMBERED_SCORES // max(1, len(self.languages)))
+        self._rows: dict[str, int] = {}
+        self._scores = np.zeros((0, len(self.languages)), np.float32)
 
     def _forget(self) -> None:
-        """Known words again, and room for the scores of others; row 0 is for words without letters."""
-        known, scores = self.words
-        self._rows = {word: i + 1 for word, i in known.items()}
-        self._scores = np.zeros((len(known) + 1 + REMEMBERED, len(self.languages)), np.float32)
-        self._scores[1 : len(known) + 1] = scores
+        """Make room for the scores of words; row 0 is for words without letters."""
+        self._rows = {}
+        self._scores = np.zeros((self._room + 1, len(self.languages)), np.float32)
 
     @staticmethod
     def _grams(padded: str) -> Iterator[str]:
@@ -66,36 +94,31 @@ class LanguageModel:
             for i in range(len(padded) - length + 1):
                 yield padded[i : i + length]
 
-    def _log_frequencies(self, counts: dict[str, Counter]) -> tuple[dict[str, int], np.ndarray]:
-        """The row of each entry, and by row its log share in each language, half a sighting added everywhere."""
-        keys = sorted({key for c in counts.values() for key in c})
-        table = np.array([[counts[k][key] for k in self.languages] for key in keys], float).reshape(len(keys), len(self.languages)) + 0.5
-        return {key: i for i, key in enumerate(keys)}, np.log(table / table.sum(0))
-
     def _backed_off(self, word: str) -> np.ndarray:
         """An unseen word: for each end of a letter group, the longest group that is known."""
         padded, rows = f" {word} ", []
         for end in range(2, len(padded) + 1):
             for length in range(min(LONGEST, end), 0, -1):
-                if (row := self.grams.get(padded[end - length : end])) is not None:
+                if (row := self.grams.rows.get(padded[end - length : end])) is not None:
                     rows.append(row)
                     break
-        return self.gram_scores[rows].sum(0) / len(word)
+        return self.grams.total(rows) / len(word)
 
     def _row(self, word: str) -> int:
         """The row of a word that is not remembered yet."""
         if not _has_letter(word):
             return 0
         row = self._rows[word] = len(self._rows) + 1
-        self._scores[row] = self._backed_off(word)
+        known = self.words.rows.get(word)
+        self._scores[row] = self._backed_off(word) if known is None else self.words.total([known])
         return row
 
     def predict(self, text: str | None) -> tuple[str, float]:
         """The likeliest language and its probability; ``und`` and 0 without letters or languages."""
         words = _words(text or "")
         total, lettered = np.zeros(len(self.languages)), False
-        for start in range(0, len(words), REMEMBERED):
-            part = words[start : start + REMEMBERED]
+        for start in range(0, len(words), self._room):
+            part = words[start : start + self._room]
             if len(self._rows) + len(part) >= len(self._scores):
                 self._forget()
             known = self._rows.get
