@@ -46,6 +46,20 @@ def _unit(vectors: np.ndarray) -> np.ndarray:
     return vectors / np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-9)
 
 
+def _main_axes(table: np.ndarray) -> np.ndarray:
+    """The ``DIMENSIONS`` main axes of the rows, as columns.
+
+    They follow from the products of all columns or of all rows; whichever are fewer, so that the work is
+    bounded by the number of texts however many terms there are.
+    """
+    texts, terms = table.shape
+    products = table @ table.T if texts < terms else table.T @ table
+    strengths, found = np.linalg.eigh(products)
+    main = np.flatnonzero(strengths > 1e-6 * strengths[-1])[::-1][:DIMENSIONS]
+    axes = table.T @ found[:, main] if texts < terms else found[:, main]
+    return (axes / np.linalg.norm(axes, axis=0)).astype(np.float32)
+
+
 class QualityModel:
     """Labelled vectors and the projection that puts other texts beside them."""
 
@@ -60,8 +74,7 @@ class QualityModel:
         self.terms = np.flatnonzero(seen >= min(3, len(texts)))
         self.rarity = np.log((1 + len(texts)) / (1 + seen[self.terms])).astype(np.float32) + 0.2
         table = self._weighted(texts)
-        _, _, axes = np.linalg.svd(table.T @ table, hermitian=True)
-        self.axes = axes[:DIMENSIONS].T.astype(np.float32)
+        self.axes = _main_axes(table)
         self.vectors = _unit(table @ self.axes)
         self.labels = np.array(labels, np.float32)
         self.tilt = 1.0
