@@ -22,7 +22,7 @@ ASSIGN = (
 )
 ACCESS = r"AKIA[A-Z0-9]{12,}"
 HEX = r"[0-9a-f]{32,}"
-CANDIDATE = r"[A-Za-z0-9+/_=-]{20,}"
+CANDIDATE = r"[A-Za-z0-9+/_=-]{16,}"
 LEAST_ASSIGNED = 8
 # Characters with a state of their own in the models; all others share one.
 STATES = string.ascii_letters + string.digits + "+/_=-."

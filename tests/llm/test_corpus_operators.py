@@ -2,6 +2,7 @@
 
 import os
 import random
+import re
 
 import numpy as np
 import pytest
@@ -104,6 +105,26 @@ def test_secrets(spark):
         assert plain.sha(spans) == want[row.doc_id][3], row
 
 
+def test_texts_with_very_many_secrets(spark):
+    # Made-up strings: with these weights each long enough one counts as random.
+    rnd = random.Random(8)
+    kinds = [("0123456789abcdef", 32), ("0123456789abcdef", 20), ("GHJKxyz+/_", 16), ("GHJKxyz", 15)]
+    strings = ["".join(rnd.choices(letters, k=size)) for letters, size in rnd.choices(kinds, k=1500)]
+    text = "".join(rnd.choice([" ", "\U0001f600", " token=", "-"]) + s for s in strings)
+    spans = [(s.start, s.end) for s in secrets_of(spark, text) if s.kind == "random"]
+    base = [(s.start, s.end) for s in secrets_of(spark, text) if s.kind != "random"]
+    long = [m.span() for m in re.finditer(secrets.CANDIDATE, text)]
+    assert len(base) > 600 and len(spans) > 200
+    assert spans == [(a, b) for a, b in long if not any(a < end and start < b for start, end in base)]
+    counted = plain.secrets([(0, text)])[0]
+    assert sum(counted[:3]) == len(base)
+
+
+def secrets_of(spark, text):
+    every = [1.0] * (len(secrets.STATES) + 1) ** 2
+    return secrets.find_secrets(spark.createDataFrame([(text,)], "text string"), every).head().secrets
+
+
 def test_random_strings_are_told_from_words(spark):
     rnd = random.Random(3)
     alphabet = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789"
