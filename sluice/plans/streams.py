@@ -54,6 +54,8 @@ from sluice.streaming.ingest import (
     deadletter_rows,
     ingest_batch,
     main_rows,
+    parse_failure_rows,
+    refusal_rows,
     start_ingest,
 )
 from sluice.streaming.upsert import CurrentTable, start_upserts
@@ -609,10 +611,7 @@ def deliver_deadletters(spark: SparkSession, folder: str) -> DataFrame:
             run.warehouse.create(table, DEADLETTER_SCHEMA)
         checked = checked_batch(run.inputs.topic_messages(job["input_topic"]), run.inputs.check(target)).persist()
         try:
-            parse_rows = dl.message_deadletter_rows(checked.where(F.col("record").isNull()))
-            refused = checked.where(F.col("record").isNotNull() & F.col("reason").isNotNull())
-            insert_rows = dl.string_deadletter_rows(dl.wrap_insert_errors(refused))
-            for kind, rows in (("parse", parse_rows), ("insert", insert_rows)):
+            for kind, rows in (("parse", parse_failure_rows(checked)), ("insert", refusal_rows(checked))):
                 observed = rows.persist()
                 n = observed.count()
                 if n:

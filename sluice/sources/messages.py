@@ -69,19 +69,36 @@ def read_topic_batch(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.schema(MESSAGE_SCHEMA).parquet(folder)
 
 
+def spread(messages: DataFrame) -> DataFrame:
+    """The same messages, dealt evenly over tasks of a bounded size.
+
+    Adaptive execution chooses the number of tasks by the size of the messages, so it does not depend on how
+    many files or row groups they come in, and a task's share does not grow with the feed.
+    """
+    return messages.hint("rebalance")
+
+
 def stream_topic(
-    spark: SparkSession, folder: str, files_per_trigger: int = DEFAULT_FILES_PER_TRIGGER
+    spark: SparkSession,
+    folder: str,
+    files_per_trigger: int = DEFAULT_FILES_PER_TRIGGER,
+    bytes_per_trigger: int | None = None,
 ) -> DataFrame:
-    """Unbounded message stream over a topic folder, in file arrival order."""
-    return (
-        spark.readStream.schema(MESSAGE_SCHEMA)
-        .option("maxFilesPerTrigger", files_per_trigger)
-        .parquet(folder)
-    )
+    """Unbounded message stream over a topic folder, in file arrival order.
+
+    ``bytes_per_trigger``, if given, limits a micro-batch by the size of its files instead of their number; it
+    takes one file at least.
+    """
+    limit = ("maxBytesPerTrigger", bytes_per_trigger) if bytes_per_trigger else ("maxFilesPerTrigger", files_per_trigger)
+    return spark.readStream.schema(MESSAGE_SCHEMA).option(*limit).parquet(folder)
 
 
 def subscription_stream(
-    spark: SparkSession, folder: str, topic: str | None = None, files_per_trigger: int = DEFAULT_FILES_PER_TRIGGER
+    spark: SparkSession,
+    folder: str,
+    topic: str | None = None,
+    files_per_trigger: int = DEFAULT_FILES_PER_TRIGGER,
+    bytes_per_trigger: int | None = None,
 ) -> DataFrame:
     """Every message a subscription on ``topic`` receives, copies included.
 
@@ -89,7 +106,7 @@ def subscription_stream(
     give each subscription its own persistent checkpoint folder.  Nothing is
     dropped for lateness.
     """
-    stream = stream_topic(spark, folder, files_per_trigger)
+    stream = stream_topic(spark, folder, files_per_trigger, bytes_per_trigger)
     if topic is not None:
         stream = stream.where(F.col("topic") == F.lit(topic))
     return stream

@@ -39,6 +39,7 @@ from sluice.sinks.tables import (
     write_routed,
     write_time_partitioned,
 )
+from sluice.sources.messages import spread
 from sluice.sources.tables import Warehouse
 from sluice.streaming.supervise import IngestMonitor
 
@@ -63,22 +64,41 @@ class IngestTarget:
 
 
 def checked_batch(messages: DataFrame, check: RecordCheck) -> DataFrame:
-    """Messages parsed and checked, with the typed row of each fitting record."""
-    parsed = env.messages_to_records(messages)
-    return check.check(parsed, "record", typed="row")
+    """Messages parsed and checked: ``row`` is the typed row of each fitting record, null for failures.
+
+    Batches are kept until all their outputs are written, so the tasks get even shares of a bounded size.
+    """
+    parsed = env.messages_to_records(spread(messages))
+    return for_outputs(check.check(parsed, "record", typed="row"))
+
+
+def for_outputs(checked: DataFrame) -> DataFrame:
+    """What the outputs of a checked batch are made of: the typed row of a fitting record, the original of a failure."""
+    failed = F.col("row").isNull()
+    originals = {c: F.when(failed, F.col(c)) for c in ("original_payload", "original_attributes", "record")}
+    return checked.withColumns(originals).drop("payload")
 
 
 def main_rows(checked: DataFrame, keep_time: bool = False) -> DataFrame:
-    fits = checked.where(F.col("record").isNotNull() & F.col("reason").isNull())
+    fits = checked.where(F.col("row").isNotNull())
     cols = ["row.*"] + (["event_time"] if keep_time else [])
     return fits.select(*cols)
 
 
+def parse_failure_rows(checked: DataFrame) -> DataFrame:
+    """The messages of a checked batch that did not parse, as rows of the dead-letter table."""
+    return dl.message_deadletter_rows(checked.where(F.col("row").isNull() & F.col("record").isNull()))
+
+
+def refusal_rows(checked: DataFrame) -> DataFrame:
+    """The records of a checked batch that do not fit the table, as rows of the dead-letter table."""
+    return dl.string_deadletter_rows(dl.wrap_insert_errors(checked.where(F.col("reason").isNotNull())))
+
+
 def deadletter_rows(checked: DataFrame) -> DataFrame:
     """Both failure kinds of a checked batch, as rows of the dead-letter table."""
-    parse_failures = dl.message_deadletter_rows(checked.where(F.col("record").isNull()))
-    refused = checked.where(F.col("record").isNotNull() & F.col("reason").isNotNull())
-    insert_failures = dl.string_deadletter_rows(dl.wrap_insert_errors(refused))
+    parse_failures = parse_failure_rows(checked)
+    insert_failures = refusal_rows(checked)
     return env.union_failures(parse_failures, insert_failures)
 
 
@@ -238,7 +258,10 @@ __all__ = [
     "batch_writer",
     "checked_batch",
     "deadletter_rows",
+    "for_outputs",
     "ingest_batch",
     "main_rows",
+    "parse_failure_rows",
+    "refusal_rows",
     "start_ingest",
 ]

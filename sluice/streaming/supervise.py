@@ -68,7 +68,7 @@ class IngestMonitor:
 
     def complete(self, batch_id: int, checked: DataFrame) -> None:
         """Count the messages of a checked batch whose outputs are all written."""
-        loaded = F.col("record").isNotNull() & F.col("reason").isNull()
+        loaded = F.col("row").isNotNull()
         counts = checked.agg(F.count_if(loaded).alias("loaded"), F.count_if(~loaded).alias("failed")).first()
         self.batches[batch_id] = counts.asDict()
 

@@ -86,7 +86,7 @@ class CurrentTable:
 
 def versioned_rows(checked: DataFrame) -> DataFrame:
     """The typed rows of fitting records with the version columns of their messages."""
-    fits = checked.where(F.col("record").isNotNull() & F.col("reason").isNull())
+    fits = checked.where(F.col("row").isNotNull())
     return fits.select("row.*", F.col("event_time").alias(UPDATED), F.col("message_id").alias(UPDATE_ID))
 
 
