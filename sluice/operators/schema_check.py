@@ -86,7 +86,9 @@ def _null_str() -> Column:
 def _numeric_digits_fit(text: Column) -> Column:
     """The number in ``text`` has at most 29 integer and 9 fraction digits (outer zeros not counted)."""
     mantissa = F.regexp_extract(text, r"^[+-]?([0-9]*[.]?[0-9]*)", 1)
-    exponent = F.coalesce(F.regexp_extract(text, r"[eE]([+-]?[0-9]+)$", 1).try_cast("int"), F.lit(0))
+    # Most numbers have no exponent, and a cast that fails costs far more than the comparison.
+    written = F.nullif(F.regexp_extract(text, r"[eE]([+-]?[0-9]+)$", 1), F.lit(""))
+    exponent = F.coalesce(written.try_cast("int"), F.lit(0))
     digits = F.regexp_replace(mantissa, "[.]", "")
     zeros = F.length(F.regexp_extract(digits, "(0*)$", 1))
     significant = F.length(F.regexp_extract(digits, "^0*([0-9]*)$", 1))

@@ -13,6 +13,8 @@ from sluice.streaming.ingest import start_ingest
 from sluice.streaming.supervise import COMPLETED, IngestMonitor, SupervisedRun, supervise
 
 NONE, TRANSIENT, PERMANENT = "none", "transient", "permanent"
+# A retry repeats one micro-batch, so these are kept to a part of a large backlog.
+BATCH_BYTES = 256 * 2**20
 
 
 class FaultyWarehouse(Warehouse):
@@ -29,7 +31,7 @@ class FaultyWarehouse(Warehouse):
         raise ConnectionError(f"storage of {spec} went away during a write")
 
 
-def run_with_fault(run: Run, fault: str) -> tuple[SupervisedRun, IngestMonitor]:
+def run_with_fault(run: Run, fault: str, batch_bytes: int = BATCH_BYTES) -> tuple[SupervisedRun, IngestMonitor]:
     """Run the live job over the feed with one built fault: how it ended, and its counters."""
     topic = run.inputs.job(LIVE_JOB)["input_topic"]
     run.warehouse = warehouse = FaultyWarehouse(run.spark, run.warehouse.root, run.warehouse.prefix)
@@ -40,7 +42,7 @@ def run_with_fault(run: Run, fault: str) -> tuple[SupervisedRun, IngestMonitor]:
     else:
         stage_accounts(run)
     warehouse.breaks = ACCOUNTS_TABLE if fault == TRANSIENT else None
-    messages = subscription_stream(run.spark, publish_feed(run, topic), topic)
+    messages = subscription_stream(run.spark, publish_feed(run, topic), topic, bytes_per_trigger=batch_bytes)
     monitor = IngestMonitor()
     start = lambda: start_ingest(messages, warehouse, target_of(run, LIVE_JOB), run.path("checkpoints/live"), monitor=monitor)
     return supervise(start, monitor), monitor
