@@ -24,8 +24,8 @@ from sluice.plans.streams import (
 from sluice.sinks.deadletters import append_deadletters
 from sluice.sinks.tables import resolve_deadletter_table, write_table
 from sluice.sinks.topics import publish_documents
-from sluice.sources.messages import subscription_stream, topic_folder
-from sluice.streaming.ingest import deadletter_rows, main_rows, start_ingest, write_main
+from sluice.sources.messages import spread, subscription_stream, topic_folder
+from sluice.streaming.ingest import deadletter_rows, for_outputs, main_rows, start_ingest, write_main
 
 
 def unwrap_single_object(text: str) -> str:
@@ -67,15 +67,15 @@ def ingest_with_transform(spark: SparkSession, folder: str) -> DataFrame:
     stage_accounts(run)
     target = target_of(run, LIVE_JOB)
     topic = run.inputs.job(LIVE_JOB)["input_topic"]
-    parsed = transformed_envelopes(run.inputs.topic_messages(topic))
-    checked = run.inputs.check(ACCOUNTS_TABLE).check(parsed, "record", typed="row").persist()
+    parsed = transformed_envelopes(spread(run.inputs.topic_messages(topic)))
+    checked = for_outputs(run.inputs.check(ACCOUNTS_TABLE).check(parsed, "record", typed="row")).persist()
     try:
         write_main(run.warehouse, target, main_rows(checked, keep_time=True))
         table = resolve_deadletter_table(target.deadletter_table, target.output_table)
         append_deadletters(run.warehouse, table, deadletter_rows(checked))
         outcome = (
             F.when(F.col("error_message").startswith(TRANSFORM_ERROR_PREFIX), F.lit("transform_error"))
-            .when(F.col("record").isNull(), F.lit("parse_error"))
+            .when(F.col("error_message").isNotNull(), F.lit("parse_error"))
             .when(F.col("reason").isNotNull(), F.col("reason"))
             .otherwise(F.lit("inserted"))
         )
