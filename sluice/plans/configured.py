@@ -24,7 +24,7 @@ from sluice.plans.streams import (
 from sluice.sinks.deadletters import append_deadletters
 from sluice.sinks.tables import resolve_deadletter_table, write_table
 from sluice.sinks.topics import publish_documents
-from sluice.sources.messages import spread, subscription_stream, topic_folder
+from sluice.sources.messages import keep, spread, subscription_stream, topic_folder
 from sluice.streaming.ingest import deadletter_rows, for_outputs, main_rows, start_ingest, write_main
 
 
@@ -68,7 +68,7 @@ def ingest_with_transform(spark: SparkSession, folder: str) -> DataFrame:
     target = target_of(run, LIVE_JOB)
     topic = run.inputs.job(LIVE_JOB)["input_topic"]
     parsed = transformed_envelopes(spread(run.inputs.topic_messages(topic)))
-    checked = for_outputs(run.inputs.check(ACCOUNTS_TABLE).check(parsed, "record", typed="row")).persist()
+    checked = keep(for_outputs(run.inputs.check(ACCOUNTS_TABLE).check(parsed, "record", typed="row")))
     try:
         write_main(run.warehouse, target, main_rows(checked, keep_time=True))
         table = resolve_deadletter_table(target.deadletter_table, target.output_table)

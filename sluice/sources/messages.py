@@ -34,6 +34,9 @@ MESSAGE_COLUMNS = tuple(f.name for f in MESSAGE_SCHEMA.fields)
 # Files a streaming reader takes per micro-batch unless told otherwise.
 DEFAULT_FILES_PER_TRIGGER = 1000
 
+# Session setting: whether adaptive execution may choose the parts that a persisted result is kept in.
+SIZED_PARTS = "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning"
+
 
 def topic_folder(root: str, topic: str) -> str:
     """Folder of a topic named ``projects/<project>/topics/<name>`` under ``root``."""
@@ -73,11 +76,30 @@ def spread(messages: DataFrame) -> DataFrame:
     """The same messages, dealt evenly over tasks of a bounded size.
 
     Adaptive execution chooses the number of tasks by the size of the messages, so it does not depend on how
-    many files or row groups they come in, and a task's share does not grow with the feed.
+    many files or row groups they come in, and a task's share does not grow with the feed.  To keep messages
+    dealt like this, use ``keep``: ``persist`` alone fixes the number of tasks beforehand.
     """
     return messages.hint("rebalance")
 
 
+def keep(rows: DataFrame) -> DataFrame:
+    """Persist ``rows`` in parts whose number follows their size, as ``spread`` deals them.
+
+    Unless told otherwise Spark keeps a result in ``spark.sql.shuffle.partitions`` parts, however large they get.
+    The setting is put back at once, so other results are kept as before.
+    """
+    conf = rows.sparkSession.conf
+    before = conf.get(SIZED_PARTS, None)
+    conf.set(SIZED_PARTS, "true")
+    try:
+        return rows.persist()
+    finally:
+        if before is None:
+            conf.unset(SIZED_PARTS)
+        else:
+            conf.set(SIZED_PARTS, before)
+
+
 def stream_topic(
     spark: SparkSession,
     folder: str,

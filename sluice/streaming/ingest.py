@@ -39,7 +39,7 @@ from sluice.sinks.tables import (
     write_routed,
     write_time_partitioned,
 )
-from sluice.sources.messages import spread
+from sluice.sources.messages import keep, spread
 from sluice.sources.tables import Warehouse
 from sluice.streaming.supervise import IngestMonitor
 
@@ -160,7 +160,7 @@ def batch_writer(
 
     def write(batch: DataFrame, batch_id: int) -> None:
         load = f"{query_id(batch.sparkSession, checkpoint)}-{batch_id}" if checkpoint else None
-        checked = (batch if prechecked else checked_batch(batch, check)).persist()
+        checked = keep(batch if prechecked else checked_batch(batch, check))
         try:
             outputs = [(MAIN, lambda: write_main(warehouse, target, main_rows(checked, keep_time=True), load))]
             if with_deadletters:

@@ -1,12 +1,14 @@
 """How the messages of a batch are dealt over tasks, and what is kept of them until all outputs are written."""
 
+import pytest
 from pyspark.sql import functions as F
 
 from sluice.operators.declared_schema import DeclaredField, DeclaredSchema
 from sluice.operators.schema_check import RecordCheck
 from sluice.session import new_run_dir
 from sluice.sources.messages import as_messages, publish, subscription_stream
-from sluice.streaming.ingest import checked_batch, deadletter_rows, main_rows
+from sluice.sources.tables import Warehouse
+from sluice.streaming.ingest import IngestTarget, checked_batch, deadletter_rows, ingest_batch, main_rows, start_ingest
 
 
 def made_up_messages(spark, rows):
@@ -21,9 +23,13 @@ def made_up_messages(spark, rows):
     )
 
 
+NOTES = DeclaredSchema(
+    "made:up.notes", (DeclaredField("id", "INTEGER", "REQUIRED"), DeclaredField("note", "STRING", "NULLABLE"))
+)
+
+
 def notes_check():
-    fields = (DeclaredField("id", "INTEGER", "REQUIRED"), DeclaredField("note", "STRING", "NULLABLE"))
-    return RecordCheck.for_schema(DeclaredSchema("made:up.notes", fields))
+    return RecordCheck.for_schema(NOTES)
 
 
 def test_a_batch_in_one_part_is_dealt_over_tasks_and_keeps_only_what_its_outputs_need(spark):
@@ -47,3 +53,30 @@ def test_micro_batches_can_be_limited_by_size(spark):
     writer = stream.writeStream.foreachBatch(lambda batch, number: seen.append(batch.count()))
     writer.option("checkpointLocation", f"{root}/checkpoint").trigger(availableNow=True).start().awaitTermination()
     assert len(seen) == 3 and sum(seen) == 40
+
+
+@pytest.fixture
+def few_large_parts(spark):
+    """A session whose shuffles have two parts, far larger than the size that is asked for."""
+    wanted = {"spark.sql.shuffle.partitions": "2", "spark.sql.adaptive.advisoryPartitionSizeInBytes": "200k"}
+    before = {name: spark.conf.get(name, None) for name in wanted}
+    for name, value in wanted.items():
+        spark.conf.set(name, value)
+    yield
+    for name, value in before.items():
+        spark.conf.unset(name) if value is None else spark.conf.set(name, value)
+
+
+@pytest.mark.parametrize("streamed", [False, True])
+def test_the_share_of_a_task_follows_the_size_of_messages_not_the_number_of_shuffle_parts(spark, few_large_parts, streamed):
+    root = new_run_dir(spark, "shares")
+    publish(made_up_messages(spark, 4000), f"{root}/topic", files=8)
+    warehouse = Warehouse(spark, f"{root}/warehouse", prefix=f"shares_{streamed}_".lower())
+    target = IngestTarget("made:up.notes", NOTES)
+    if streamed:
+        start_ingest(subscription_stream(spark, f"{root}/topic"), warehouse, target, f"{root}/checkpoint").awaitTermination()
+    else:
+        ingest_batch(spark.read.parquet(f"{root}/topic"), warehouse, target)
+    # Every task writes a file of its own.
+    written = warehouse.read("made:up.notes").groupBy(F.input_file_name()).count().collect()
+    assert sum(r["count"] for r in written) == 3200 and max(r["count"] for r in written) <= 800
