@@ -40,6 +40,7 @@ from sluice.sinks.tables import (
 from sluice.sinks.topics import publish_payloads
 from sluice.sources.messages import (
     DEFAULT_FILES_PER_TRIGGER,
+    keep,
     publish,
     read_topic_batch,
     subscription_stream,
@@ -474,7 +475,7 @@ def ingest_routed_with_deadletter(spark: SparkSession, folder: str) -> DataFrame
     run = new_run(spark, folder)
     job = run.inputs.job(ROUTED_JOB)
     checked, rows = _routed_rows(run)
-    checked = checked.persist()
+    checked = keep(checked)
     try:
         schema = run.inputs.schema(job["output_table_spec"]).struct_type()
         counts = write_routed_rows(
