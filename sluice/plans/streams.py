@@ -610,7 +610,7 @@ def deliver_deadletters(spark: SparkSession, folder: str) -> DataFrame:
         table = resolve_deadletter_table(job.get("output_deadletter_table"), target)
         if not run.warehouse.exists(table):
             run.warehouse.create(table, DEADLETTER_SCHEMA)
-        checked = checked_batch(run.inputs.topic_messages(job["input_topic"]), run.inputs.check(target)).persist()
+        checked = keep(checked_batch(run.inputs.topic_messages(job["input_topic"]), run.inputs.check(target)))
         try:
             for kind, rows in (("parse", parse_failure_rows(checked)), ("insert", refusal_rows(checked))):
                 observed = rows.persist()
