@@ -78,7 +78,8 @@ class CurrentTable:
             old = F.struct(*self.schema.names, UPDATED, UPDATE_ID)
             kept = stored.join(newest.drop(PART), self.key, "left").select(F.when(beats, F.col("_new")).otherwise(old).alias("_row"), PART)
             added = newest.join(stored.select(self.key), self.key, "left_anti").select(F.col("_new").alias("_row"), PART)
-            merged = kept.unionByName(added.repartition(PART)).select("_row.*", PART)
+            # Gathered by part, so that each gets files by its size; a large part is dealt over several tasks.
+            merged = kept.unionByName(added.hint("rebalance", PART)).select("_row.*", PART)
             self.warehouse.replace_parts(self.spec, merged, CURRENT)
         finally:
             newest.unpersist()

@@ -9,6 +9,7 @@ from sluice.session import new_run_dir
 from sluice.sources.messages import as_messages, publish, subscription_stream
 from sluice.sources.tables import Warehouse
 from sluice.streaming.ingest import IngestTarget, checked_batch, deadletter_rows, ingest_batch, main_rows, start_ingest
+from sluice.streaming.upsert import UPDATE_ID, UPDATED, CurrentTable
 
 
 def made_up_messages(spark, rows):
@@ -80,3 +81,15 @@ def test_the_share_of_a_task_follows_the_size_of_messages_not_the_number_of_shuf
     # Every task writes a file of its own.
     written = warehouse.read("made:up.notes").groupBy(F.input_file_name()).count().collect()
     assert sum(r["count"] for r in written) == 3200 and max(r["count"] for r in written) <= 800
+
+
+def test_new_rows_of_a_large_part_are_dealt_over_tasks(spark, few_large_parts):
+    spark.conf.set("spark.sql.shuffle.partitions", "8")
+    warehouse = Warehouse(spark, f"{new_run_dir(spark, 'parts')}/warehouse", prefix="parts_")
+    table = CurrentTable(warehouse, "made:up.notes", NOTES.struct_type(), "id", parts=1)
+    notes = main_rows(checked_batch(made_up_messages(spark, 4000), notes_check()), keep_time=True)
+    table.create(notes.limit(0))
+    table.merge(notes.withColumnRenamed("event_time", UPDATED).withColumn(UPDATE_ID, F.col("id").cast("string")))
+    # Every task writes a file of its own.
+    written = warehouse.read("made:up.notes").groupBy(F.input_file_name()).count().collect()
+    assert sum(r["count"] for r in written) == 3200 and max(r["count"] for r in written) <= 1000
